@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-_LATEST_FIRST = [F.col("landed_at").desc(), F.col("delivery_id").desc()]
+
+
+def _latest_first():
+    return [F.col("landed_at").desc(), F.col("delivery_id").desc()]
 
 
 def latest_file_deliveries(trip_files: DataFrame) -> DataFrame:
@@ -45,7 +48,7 @@ def redelivery_changes(trip_files: DataFrame, trip_records: DataFrame) -> DataFr
     """For each re-delivered file, record ids kept, added and removed by its
     latest delivery against the delivery just before it."""
     ranked = trip_files.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("file_name").orderBy(*_LATEST_FIRST))
+        "_rank", F.row_number().over(Window.partitionBy("file_name").orderBy(*_latest_first()))
     ).where(F.col("_rank") <= 2)
     pairs = ranked.groupBy("file_name").agg(
         F.max(F.when(F.col("_rank") == 1, F.col("delivery_id"))).alias("latest_delivery_id"),

@@ -65,7 +65,7 @@ def trip_end_events(trips: DataFrame) -> DataFrame:
         F.struct(F.lit("departures").alias("direction"), F.col("origin_id").alias("station_id")),
         F.struct(F.lit("arrivals").alias("direction"), F.col("destination_id").alias("station_id")),
     )
-    return trips.select("batch_id", "weekday", F.inline(ends))
+    return trips.select("batch_id", "weekday", F.inline(ends)).select("batch_id", "direction", "weekday", "station_id")
 
 
 def daily_station_summary(trips: DataFrame) -> DataFrame:

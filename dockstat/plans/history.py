@@ -34,7 +34,13 @@ def running_profile_by_batch(summary: DataFrame, current_files: DataFrame) -> Da
     )
     key = ["station_id", "weekday"]
     running = Window.partitionBy(*key).orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
-    filled = dense.join(per_file, key + ["step"], "left").select(
+    contributions = per_file.select(
+        F.col("station_id").alias("_s"), F.col("weekday").alias("_w"), F.col("step").alias("_k"), "_dep", "_arr"
+    )
+    matches = (
+        F.col("station_id").eqNullSafe(F.col("_s")) & (F.col("weekday") == F.col("_w")) & (F.col("step") == F.col("_k"))
+    )
+    filled = dense.join(contributions, matches, "left").select(
         *key,
         "step",
         F.sum(F.coalesce("_dep", F.lit(0))).over(running).alias("departures"),
