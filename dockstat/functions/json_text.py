@@ -50,9 +50,32 @@ def integer_or_absent(value: Column) -> Column:
     )
 
 
+# In a text that is one valid JSON object: the opening brace, the first key
+# (a JSON string) and its colon, then the first value when that value is a
+# string, captured with its escapes.
+_FIRST_STRING_FIELD = r'^\{\s*"(?:[^"\\]|\\.)*"\s*:\s*"((?:[^"\\]|\\.)*)"'
+
+
+def json_string_content(escaped: Column) -> Column:
+    """Decode the inside of a JSON string literal (only parsed when it holds escapes)."""
+    decoded = F.variant_get(F.try_parse_json(F.concat(F.lit('"'), escaped, F.lit('"'))), "$", "string")
+    return F.when(escaped.contains("\\"), decoded).otherwise(escaped)
+
+
 def first_field_string(object_text: Column) -> Column:
-    """Value of the first field, in document order, of a JSON object text when
-    that value is a string. Variants keep fields sorted by name, so the document
-    order is read through a map, which keeps it."""
-    fields = F.from_json(object_text, "map<string,variant>")
+    """Value of the first field, in document order, of a valid JSON object
+    text when that value is a string, else null.
+
+    Variants keep fields sorted by name, so the document order is read from
+    the text itself; the caller has already checked that it is one object.
+    """
+    return F.when(
+        object_text.rlike(_FIRST_STRING_FIELD),
+        json_string_content(F.regexp_extract(object_text, _FIRST_STRING_FIELD, 1)),
+    )
+
+
+def first_field_string_of_map(fields: Column) -> Column:
+    """First field's string value of a JSON object read as ``map<string,variant>``
+    (a map keeps the document order)."""
     return variant_string(F.get(F.map_values(fields), 0))

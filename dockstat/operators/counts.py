@@ -99,7 +99,13 @@ def attach_divisors(counts: DataFrame, divisors: DataFrame) -> DataFrame:
     it is bounded whatever the data size. A weekday with counts but no divisor
     (or a zero one) fails the job instead of producing a null or infinite mean.
     """
-    joined = counts.join(F.broadcast(divisors.select("weekday", "days")), "weekday", "left")
+    # A null-safe key (weekday is never null) keeps Catalyst from inferring an
+    # IS NOT NULL filter into the divisor branch only, so both branches stay
+    # identical below the summary and share its exchange.
+    right = divisors.select(F.col("weekday").alias("_weekday"), "days")
+    joined = counts.join(F.broadcast(right), counts["weekday"].eqNullSafe(right["_weekday"]), "left").drop(
+        "_weekday"
+    )
     checked = F.when(
         F.col("days").isNull() | (F.col("days") <= 0),
         F.raise_error(F.concat(F.lit("no observed days for weekday "), F.col("weekday").cast("string"))),
