@@ -8,8 +8,9 @@ under a fresh folder of the session's shared checkpoint folder; see
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from dockstat import workspace
+from dockstat import schemas, workspace
 from dockstat.operators import checks, counts, deliveries, profiles, reports, trips, versions
 from dockstat.plans import delivered, history, incremental, stages
 from dockstat.sources import logs, raw_lines, tables
@@ -24,7 +25,32 @@ def latest_file_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_trip_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return delivered.current_records(spark, tables_dir)
+    """Rows of each file's latest delivery, written as the current trip table
+    (partitioned by file, so a later re-delivery replaces one partition)."""
+    out = f"{workspace.run_dir(spark, 'current_trip_records')}/current_trip_records"
+    delivered.current_records(spark, tables_dir).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("file_name").parquet(out)
+    # A declared schema keeps the partition column a string whatever the names look like.
+    schema = T.StructType(list(schemas.TRIP_RECORDS.fields) + [T.StructField("file_name", T.StringType())])
+    return spark.read.schema(schema).parquet(out).select(*_CURRENT_COLUMNS)
+
+
+_CURRENT_COLUMNS = [
+    "record_id",
+    "delivery_id",
+    "file_name",
+    "unplug_hourTime",
+    "idunplug_station",
+    "idplug_station",
+    "unplug_dock",
+    "plug_dock",
+    "travel_secs",
+    "rider_kind",
+    "age_band",
+    "postcode",
+    "rider_day_code",
+]
 
 
 def redelivery_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,11 +178,18 @@ def direction_profile_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.direction_profile_rows(*_direction_means(spark, tables_dir))
 
 
-def station_weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     summary = delivered.daily_summary(spark, tables_dir)
     return profiles.station_weekday_profile(summary, delivered.divisors_of(summary))
 
 
+def station_weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The end-to-end profile, written as the profile table of a fresh run."""
+    out = f"{workspace.run_dir(spark, 'station_weekday_profile')}/profile"
+    _profile(spark, tables_dir).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def mean_profile_distinct_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     summary = delivered.daily_summary(spark, tables_dir)
     return profiles.station_weekday_profile(summary, delivered.divisors_of(summary, distinct_dates=True))
@@ -166,7 +199,17 @@ def mean_profile_distinct_dates(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def weekly_station_tables(spark: SparkSession, tables_dir: str, first_date: str = "2024-01-08") -> DataFrame:
-    return counts.weekly_station_tables(delivered.daily_summary(spark, tables_dir), first_date)
+    """Week tables of the seven days from ``first_date``; the departures,
+    arrivals and total tables are written as ``weekday, station_id, count``."""
+    out = workspace.run_dir(spark, "weekly_station_tables")
+    table = counts.weekly_station_tables(delivered.daily_summary(spark, tables_dir), first_date)
+    table.write.mode("overwrite").parquet(f"{out}/week")
+    stored = spark.read.parquet(f"{out}/week")
+    for column in ("departures", "arrivals", "total"):
+        stored.where(F.col(column) > 0).select("weekday", "station_id", F.col(column).alias("trips")).write.mode(
+            "overwrite"
+        ).parquet(f"{out}/{column}_week")
+    return stored
 
 
 def all_week_station_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,25 +220,25 @@ def all_week_station_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_net_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.station_net_flow(station_weekday_profile(spark, tables_dir))
+    return reports.station_net_flow(_profile(spark, tables_dir))
 
 
 def top_stations_by_weekday(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    return reports.top_stations_by_weekday(station_weekday_profile(spark, tables_dir), k)
+    return reports.top_stations_by_weekday(_profile(spark, tables_dir), k)
 
 
 def district_weekday_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.district_weekday_usage(
-        station_weekday_profile(spark, tables_dir), tables.stations(spark, tables_dir)
+        _profile(spark, tables_dir), tables.stations(spark, tables_dir)
     )
 
 
 def station_week_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.station_week_matrix(station_weekday_profile(spark, tables_dir))
+    return reports.station_week_matrix(_profile(spark, tables_dir))
 
 
 def weekday_share_of_week(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.weekday_share_of_week(station_weekday_profile(spark, tables_dir))
+    return reports.weekday_share_of_week(_profile(spark, tables_dir))
 
 
 def yearly_profile_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -211,7 +254,7 @@ def approx_top_origins(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.station_profile_clusters(station_weekday_profile(spark, tables_dir))
+    return reports.station_profile_clusters(_profile(spark, tables_dir))
 
 
 def running_profile_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -239,7 +282,7 @@ def unknown_station_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stations_without_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.stations_without_trips(
-        station_weekday_profile(spark, tables_dir), tables.stations(spark, tables_dir)
+        _profile(spark, tables_dir), tables.stations(spark, tables_dir)
     )
 
 
