@@ -73,9 +73,3 @@ def first_field_string(object_text: Column) -> Column:
         object_text.rlike(_FIRST_STRING_FIELD),
         json_string_content(F.regexp_extract(object_text, _FIRST_STRING_FIELD, 1)),
     )
-
-
-def first_field_string_of_map(fields: Column) -> Column:
-    """First field's string value of a JSON object read as ``map<string,variant>``
-    (a map keeps the document order)."""
-    return variant_string(F.get(F.map_values(fields), 0))
