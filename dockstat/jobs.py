@@ -136,7 +136,9 @@ def batch_date_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _direction_counts(summary: DataFrame, direction: str) -> DataFrame:
-    return counts.merge_counts(counts.counts_by_batch(summary, direction))
+    """Merged counts of one direction straight from the daily summary: the sum
+    over batches of per-batch counts, without a separate per-batch shuffle."""
+    return counts.merged_from_summary(summary, direction)
 
 
 def counts_with_divisors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -361,7 +363,7 @@ def parse_trip_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed trips of the batch files' valid lines; rejected lines are
     quarantined and the typed trips written under a fresh run folder."""
     out = workspace.run_dir(spark, "parse_trip_lines")
-    classified = raw_lines.classify_lines(raw_lines.batch_lines(tables.trip_lines(spark, tables_dir)))
+    classified = raw_lines.classify_lines(raw_lines.batch_lines(tables.spread_thin_scan(tables.trip_lines(spark, tables_dir))))
     classified.write.mode("overwrite").parquet(f"{out}/classified")
     stored = spark.read.parquet(f"{out}/classified")
     stored.where(F.col("reason").isNotNull()).select("file_name", "line_no", "value", "reason").write.mode(
@@ -377,24 +379,24 @@ def parse_trip_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def malformed_trip_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected lines of batch files with their reason, written as a table."""
     out = workspace.run_dir(spark, "malformed_trip_lines")
-    raw_lines.malformed_trip_lines(tables.trip_lines(spark, tables_dir)).write.mode("overwrite").parquet(
+    raw_lines.malformed_trip_lines(tables.spread_thin_scan(tables.trip_lines(spark, tables_dir))).write.mode("overwrite").parquet(
         f"{out}/quarantine"
     )
     return spark.read.parquet(f"{out}/quarantine")
 
 
 def trip_directory_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return raw_lines.trip_directory_batches(tables.trip_lines(spark, tables_dir))
+    return raw_lines.trip_directory_batches(tables.spread_thin_scan(tables.trip_lines(spark, tables_dir)))
 
 
 def ingest_trip_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = workspace.run_dir(spark, "ingest_trip_files")
-    return stages.ingest_trip_files(spark, tables.trip_lines(spark, tables_dir), f"{run}/logs", run)
+    return stages.ingest_trip_files(spark, tables.spread_thin_scan(tables.trip_lines(spark, tables_dir)), f"{run}/logs", run)
 
 
 def raw_files_weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = workspace.run_dir(spark, "raw_files_weekday_profile")
-    return stages.raw_files_weekday_profile(spark, tables.trip_lines(spark, tables_dir), run)
+    return stages.raw_files_weekday_profile(spark, tables.spread_thin_scan(tables.trip_lines(spark, tables_dir)), run)
 
 
 def gather_weekday_means(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -419,7 +421,7 @@ def refresh_means_with_new_files(spark: SparkSession, tables_dir: str) -> DataFr
     run = workspace.run_dir(spark, "refresh_means_with_new_files")
     logs.seed_log(tables.count_logs(spark, tables_dir), f"{run}/logs/count_logs")
     logs.seed_log(tables.coverage_log(spark, tables_dir), f"{run}/logs/coverage_log")
-    return stages.refresh_means_with_new_files(spark, tables.trip_lines(spark, tables_dir), f"{run}/logs", run)
+    return stages.refresh_means_with_new_files(spark, tables.spread_thin_scan(tables.trip_lines(spark, tables_dir)), f"{run}/logs", run)
 
 
 def incremental_profile_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,6 +42,15 @@ def merge_counts(batch_counts: DataFrame) -> DataFrame:
     return batch_counts.groupBy("weekday", "station_id").agg(F.sum("trips").cast("long").alias("trips"))
 
 
+def merged_from_summary(summary: DataFrame, direction: str) -> DataFrame:
+    """``weekday, station_id, trips`` of one direction summed over all batches."""
+    return (
+        summary.where(F.col(direction) > 0)
+        .groupBy("weekday", "station_id")
+        .agg(F.sum(direction).cast("long").alias("trips"))
+    )
+
+
 def observed_dates_by_batch(dated: DataFrame) -> DataFrame:
     """Distinct ``batch_id, trip_date, weekday`` of trips, or of a daily summary.
 

@@ -13,7 +13,7 @@ from dockstat.sources import tables
 
 def current_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.current_trip_records(
-        tables.trip_records(spark, tables_dir), tables.trip_files(spark, tables_dir)
+        tables.spread_thin_scan(tables.trip_records(spark, tables_dir)), tables.trip_files(spark, tables_dir)
     )
 
 

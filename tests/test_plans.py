@@ -5,7 +5,8 @@ import os
 import pytest
 
 from dockstat import jobs
-from dockstat.operators import reports
+from dockstat.operators import profiles, reports
+from dockstat.plans import delivered
 
 
 def plan_text(df) -> str:
@@ -29,7 +30,8 @@ def test_no_python_in_the_row_path(spark, small, name):
 
 
 def test_profile_scans_trips_once_and_broadcasts_divisors(spark, small):
-    df = jobs.station_weekday_profile(spark, small)
+    summary = delivered.daily_summary(spark, small)
+    df = profiles.station_weekday_profile(summary, delivered.divisors_of(summary))
     text = plan_text(df)
     assert text.count("trip_records.parquet") == 1
     assert "ReusedExchange" in text
