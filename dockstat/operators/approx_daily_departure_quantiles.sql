@@ -1,4 +1,4 @@
--- approx_daily_departure_quantiles: reference result in DuckDB SQL (after the delivered_trips fragment)
+-- approx_daily_departure_quantiles: expected result in DuckDB SQL (after the delivered_trips fragment)
 , n_dates AS (SELECT weekday, count(DISTINCT trip_date) AS n FROM trips GROUP BY ALL),
 daily AS (
     SELECT origin_id AS station_id, weekday, trip_date, count(*) AS c FROM trips WHERE origin_id IS NOT NULL GROUP BY ALL

@@ -1,2 +1,2 @@
--- daily_station_summary: reference result in DuckDB SQL (after the delivered_trips fragment)
+-- daily_station_summary: expected result in DuckDB SQL (after the delivered_trips fragment)
 SELECT batch_id AS file_name, trip_date, weekday, station_id, departures, arrivals FROM summary

@@ -1,4 +1,4 @@
--- direction_balance_check: reference result in DuckDB SQL (after the delivered_trips fragment)
+-- direction_balance_check: expected result in DuckDB SQL (after the delivered_trips fragment)
 , per_day AS (SELECT weekday, CAST(count(*) AS BIGINT) AS trips FROM trips GROUP BY ALL),
 dep AS (SELECT weekday, CAST(sum(trips) AS BIGINT) AS departures FROM merged_departures GROUP BY ALL),
 arr AS (SELECT weekday, CAST(sum(trips) AS BIGINT) AS arrivals FROM merged_arrivals GROUP BY ALL)

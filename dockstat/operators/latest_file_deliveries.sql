@@ -1,4 +1,4 @@
--- latest_file_deliveries: reference result in DuckDB SQL
+-- latest_file_deliveries: expected result in DuckDB SQL
 SELECT file_name,
        arg_max(delivery_id, (landed_at, delivery_id)) AS delivery_id,
        max(landed_at) AS landed_at,

@@ -1,4 +1,4 @@
--- log_consistency_check: reference result in DuckDB SQL (after the stored_logs fragment)
+-- log_consistency_check: expected result in DuckDB SQL (after the stored_logs fragment)
 , line_nos AS (SELECT line_no FROM count_logs UNION SELECT line_no FROM coverage_log),
 dep AS (SELECT line_no, CAST(coalesce(sum(trips), 0) AS BIGINT) AS departures FROM count_logs c LEFT JOIN count_entries e USING (direction, line_no) WHERE c.direction = 'departures' GROUP BY line_no),
 arr AS (SELECT line_no, CAST(coalesce(sum(trips), 0) AS BIGINT) AS arrivals FROM count_logs c LEFT JOIN count_entries e USING (direction, line_no) WHERE c.direction = 'arrivals' GROUP BY line_no),

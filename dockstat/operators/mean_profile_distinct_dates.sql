@@ -1,4 +1,4 @@
--- mean_profile_distinct_dates: reference result in DuckDB SQL (after the delivered_trips fragment)
+-- mean_profile_distinct_dates: expected result in DuckDB SQL (after the delivered_trips fragment)
 SELECT m.station_id, m.weekday, d.days, m.departures, m.arrivals,
        m.departures / d.days AS mean_departures, m.arrivals / d.days AS mean_arrivals,
        m.departures / d.days + m.arrivals / d.days AS mean_total

@@ -1,4 +1,4 @@
--- profile_version_changes: reference result in DuckDB SQL (after the profile_docs fragment)
+-- profile_version_changes: expected result in DuckDB SQL (after the profile_docs fragment)
 , versions AS (
     SELECT e.direction, r.version, e.station_id, e.weekday, sum(e.mean_trips) AS mean_trips
     FROM doc_entries e JOIN doc_ranks r ON e.direction = r.direction AND e.written_at = r.written_at

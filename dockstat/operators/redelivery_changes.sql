@@ -1,4 +1,4 @@
--- redelivery_changes: reference result in DuckDB SQL
+-- redelivery_changes: expected result in DuckDB SQL
 WITH ranked AS (
     SELECT file_name, delivery_id,
            row_number() OVER (PARTITION BY file_name ORDER BY landed_at DESC, delivery_id DESC) AS rn

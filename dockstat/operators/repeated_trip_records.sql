@@ -1,4 +1,4 @@
--- repeated_trip_records: reference result in DuckDB SQL
+-- repeated_trip_records: expected result in DuckDB SQL
 SELECT record_id, delivery_id, CAST(count(*) AS BIGINT) AS copies
 FROM trip_records
 GROUP BY record_id, delivery_id, unplug_hourTime, idunplug_station, idplug_station, unplug_dock, plug_dock,

@@ -1,4 +1,4 @@
--- station_week_matrix: reference result in DuckDB SQL (after the delivered_trips fragment)
+-- station_week_matrix: expected result in DuckDB SQL (after the delivered_trips fragment)
 SELECT station_id,
        coalesce(max(CASE WHEN weekday = 0 THEN mean_total END), 0.0) AS mon,
        coalesce(max(CASE WHEN weekday = 1 THEN mean_total END), 0.0) AS tue,

@@ -1,2 +1,2 @@
--- station_weekday_profile: reference result in DuckDB SQL (after the delivered_trips fragment)
+-- station_weekday_profile: expected result in DuckDB SQL (after the delivered_trips fragment)
 SELECT * FROM profile

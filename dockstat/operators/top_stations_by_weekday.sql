@@ -1,4 +1,4 @@
--- top_stations_by_weekday: reference result in DuckDB SQL (after the delivered_trips fragment)
+-- top_stations_by_weekday: expected result in DuckDB SQL (after the delivered_trips fragment)
 SELECT weekday, CAST(rank AS INTEGER) AS rank, station_id, mean_total FROM (
     SELECT weekday, station_id, mean_total,
            row_number() OVER (PARTITION BY weekday ORDER BY mean_total DESC, station_id ASC) AS rank

@@ -1,2 +1,2 @@
--- weekday_divisors: reference result in DuckDB SQL (after the delivered_trips fragment)
+-- weekday_divisors: expected result in DuckDB SQL (after the delivered_trips fragment)
 SELECT weekday, days FROM divisors

@@ -1,4 +1,4 @@
--- yearly_profile_comparison: reference result in DuckDB SQL (after the delivered_trips fragment)
+-- yearly_profile_comparison: expected result in DuckDB SQL (after the delivered_trips fragment)
 , yearly_days AS (
     SELECT weekday, year(trip_date) AS y, CAST(count(*) AS BIGINT) AS days
     FROM (SELECT DISTINCT batch_id, trip_date, weekday FROM trips WHERE year(trip_date) IN (2023, 2024))

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) that states what a query returns.
+"""Expected-result SQL (DuckDB dialect) that states what a query returns.
 
 Each query's SQL lives in ``<query>.sql`` beside the module that implements
 it. Its first line names the shared fragments it builds on (the ``WITH``

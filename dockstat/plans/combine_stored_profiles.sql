@@ -1,4 +1,4 @@
--- combine_stored_profiles: reference result in DuckDB SQL (after the profile_docs fragment)
+-- combine_stored_profiles: expected result in DuckDB SQL (after the profile_docs fragment)
 , latest AS (
     SELECT e.* FROM doc_entries e JOIN doc_ranks r ON e.direction = r.direction AND e.written_at = r.written_at WHERE r.version = 1
 ),

@@ -1,2 +1,2 @@
--- raw_files_weekday_profile: reference result in DuckDB SQL (after the raw_lines fragment)
+-- raw_files_weekday_profile: expected result in DuckDB SQL (after the raw_lines fragment)
 SELECT *, (SELECT CAST(count(*) AS BIGINT) FROM trips) AS total_trips FROM profile

@@ -1,4 +1,4 @@
--- refresh_means_with_new_files: reference result in DuckDB SQL (after the stored_logs and raw_lines fragments)
+-- refresh_means_with_new_files: expected result in DuckDB SQL (after the stored_logs and raw_lines fragments)
 , new_counts AS (
     SELECT 'departures' AS direction, weekday, origin_id AS station_id, CAST(count(*) AS BIGINT) AS trips FROM trips GROUP BY ALL
     UNION ALL

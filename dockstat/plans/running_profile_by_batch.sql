@@ -1,4 +1,4 @@
--- running_profile_by_batch: reference result in DuckDB SQL (after the delivered_trips fragment)
+-- running_profile_by_batch: expected result in DuckDB SQL (after the delivered_trips fragment)
 , steps AS (
     SELECT f.file_name, CAST(row_number() OVER (ORDER BY t.landed_at, t.delivery_id) AS INTEGER) AS step
     FROM current_files f JOIN trip_files t ON f.delivery_id = t.delivery_id

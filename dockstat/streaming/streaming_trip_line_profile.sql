@@ -1,2 +1,2 @@
--- streaming_trip_line_profile: reference result in DuckDB SQL (after the raw_lines fragment)
+-- streaming_trip_line_profile: expected result in DuckDB SQL (after the raw_lines fragment)
 SELECT * FROM profile

@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns the same rows as that SQL."""
+"""Every query that has expected-result SQL returns the same rows as that SQL."""
 
 import os
 
@@ -13,7 +13,7 @@ SCALES = ("sf0.001", "sf0.01", "odd")
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_reference_sql(spark, data_root, name, scale):
+def test_query_matches_expected_sql(spark, data_root, name, scale):
     tables_dir = os.path.join(data_root, scale)
     if not os.path.isdir(tables_dir):
         pytest.skip(f"no {scale} tables")

@@ -167,3 +167,15 @@ def test_every_batch_line_is_parsed_or_quarantined(spark, data_root):
     rejected = raw_lines.malformed_trip_lines(lines).select("file_name", "line_no")
     assert parsed.count() + rejected.count() == batch.count()
     assert parsed.join(rejected, ["file_name", "line_no"]).count() == 0
+
+
+def test_strict_mode_fails_on_a_bad_start(spark):
+    # Made-up trip rows: one with an impossible date.
+    rows = spark.createDataFrame(
+        [("a", 1, "f.json", '{"$date": "2024-02-30T00:00:00Z"}', 1, 2)],
+        "record_id string, delivery_id long, file_name string, unplug_hourTime string, "
+        "idunplug_station long, idplug_station long",
+    )
+    assert trips.trips_from_records(rows).count() == 0
+    with pytest.raises(Exception, match="without a valid start date"):
+        trips.trips_from_records(rows, strict=True).collect()
