@@ -179,3 +179,32 @@ def test_strict_mode_fails_on_a_bad_start(spark):
     assert trips.trips_from_records(rows).count() == 0
     with pytest.raises(Exception, match="without a valid start date"):
         trips.trips_from_records(rows, strict=True).collect()
+
+
+def test_line_numbers_hold_across_splits_of_one_file(spark, scratch):
+    # A made-up file large enough to be read as many splits.
+    text = "\n".join(f'{{"n": {i}, "pad": "{"x" * (i % 37)}"}}' for i in range(1, 3001))
+    write(scratch, "big.json", text)
+    write(scratch, "small.json", '{"n": 1}\n{"n": 2}')
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = raw_lines.read_landing_folder(spark, scratch)
+        assert lines.rdd.getNumPartitions() > 10
+        rows = lines.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    big = sorted((r.line_no, r.value) for r in rows if r.file_name == "big.json")
+    assert [n for n, _ in big] == list(range(1, 3001))
+    assert all(value.startswith(f'{{"n": {n},') for n, value in big)
+    assert sorted(r.line_no for r in rows if r.file_name == "small.json") == [1, 2]
+
+
+def test_thin_scans_are_spread_and_wide_ones_left_alone(spark):
+    from dockstat.sources.tables import spread_thin_scan
+
+    cores = spark.sparkContext.defaultParallelism
+    thin = spark.range(10).coalesce(1)
+    wide = spark.range(0, 1000, numPartitions=cores * 2)
+    assert spread_thin_scan(thin).rdd.getNumPartitions() == cores
+    assert spread_thin_scan(wide) is wide
