@@ -173,7 +173,14 @@ def _direction_means(spark: SparkSession, tables_dir: str):
 
 
 def mean_total_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.mean_total_usage(*_direction_means(spark, tables_dir))
+    """Departures mean plus arrivals mean per station weekday.
+
+    Read off the movement aggregate: ``departures / days + arrivals / days``
+    with a missing side counting 0 is, bit for bit, the sum of the two
+    direction means, and needs no union and no extra shuffle."""
+    return _profile(spark, tables_dir).select(
+        "station_id", "weekday", F.col("mean_total").alias("mean_trips")
+    )
 
 
 def direction_profile_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
