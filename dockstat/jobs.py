@@ -444,3 +444,11 @@ def streaming_trip_line_profile(spark: SparkSession, tables_dir: str) -> DataFra
     return trip_line_profile.run_to_completion(
         spark, tables_dir, f"{run}/out", f"{run}/checkpoints", name_filter="trip_lines.parquet"
     )
+
+
+def hourly_departure_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical departures per station, weekday and local start hour."""
+    records = delivered.current_records(spark, tables_dir)
+    hours = reports.start_hours(records)
+    divisors = counts.weekday_divisors(counts.observed_days_by_batch(hours))
+    return reports.hourly_departure_profile(hours, divisors)
