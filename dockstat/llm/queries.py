@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockstat.llm import repeated_bytes, repeated_passages
+from dockstat.llm import near_duplicates, repeated_bytes, repeated_passages
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -20,3 +20,8 @@ def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) ->
     """What each document keeps once passages of 50 words from earlier documents are gone."""
     cut = repeated_passages.remove_repeated_passages(_table(spark, tables_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return near_duplicates.group_near_duplicates(_table(spark, tables_dir, "documents"))
