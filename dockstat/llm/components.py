@@ -11,7 +11,7 @@ def components(links: DataFrame) -> DataFrame:
     own component, so that long chains shrink by half. Every round is checkpointed. The
     joins are hashed on the executors, which spares the driver a broadcast in each round."""
     both = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
-    found = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("a"), F.min("b")).alias("component")).checkpoint()
+    found = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("a"), F.min("b")).alias("component"))
     while True:
         reached = both.join(found.select(F.col("node").alias("b"), "component").hint("shuffle_hash"), "b")
         near = reached.select(F.col("a").alias("node"), "component", F.lit(None).cast("long").alias("was"))
