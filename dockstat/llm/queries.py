@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockstat.llm import near_duplicates, repeated_bytes, repeated_passages
+from dockstat.llm import contamination, credentials, near_duplicates, repeated_bytes, repeated_passages, vector_search
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -25,3 +25,22 @@ def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) ->
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return near_duplicates.group_near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest rows to every vector whose id is divisible by 50."""
+    return vector_search.nearest(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, 5)
+
+
+def credentials_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets and linked credential parts in each document."""
+    report = credentials.credential_report(_table(spark, tables_dir, "documents"))
+    return report.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that hold benchmark items, each with the list of its items."""
+    pairs = contamination.find_contamination(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return pairs.groupBy("doc_id").agg(
+        F.sort_array(F.collect_list("item_id")).alias("item_ids"), F.max("similarity").alias("similarity")
+    )
