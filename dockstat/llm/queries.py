@@ -1,9 +1,20 @@
 """One ``(spark, tables_dir)`` function for each operation on the corpus tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockstat.llm import contamination, credentials, near_duplicates, repeated_bytes, repeated_passages, vector_search
+from dockstat.llm import (
+    contamination,
+    credentials,
+    language,
+    near_duplicates,
+    page_text,
+    personal_data,
+    repeated_bytes,
+    repeated_passages,
+    subwords,
+    vector_search,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -44,3 +55,34 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.groupBy("doc_id").agg(
         F.sort_array(F.collect_list("item_id")).alias("item_ids"), F.max("similarity").alias("similarity")
     )
+
+
+def personal_data_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in each document."""
+    found = personal_data.find_personal_data(_table(spark, tables_dir, "documents"))
+    counts = [f"n_{kind}" for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def _held_out() -> Column:
+    """A quarter of the documents, by their id, from which no language is learned."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's language, learned from the labels of the documents not held out."""
+    documents = _table(spark, tables_dir, "documents")
+    predicted = language.predict_language(documents, language.fit(documents.where(~_held_out())))
+    return predicted.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each page."""
+    texts = page_text.extract_main_text(_table(spark, tables_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's number of subword pieces and a digest of what they decode to."""
+    decoded = subwords.decode(subwords.encode(_table(spark, tables_dir, "documents")))
+    return decoded.select("doc_id", "n_pieces", F.sha2("text", 256).alias("decoded_sha256"))
