@@ -1,8 +1,9 @@
 """Main text of web pages by a tree-structured graphical model.
 
 The blocks and containers of a page form a tree. Each node is content or not: features of
-its own (tag, words of its class and id, length, share of links) speak for one or the other,
-and a potential on each edge ties a node to its parent. Messages passed once up and once
+its own (a telling tag, words of its class and id, links) speak for one or the other, and a
+potential on each edge ties a node to its parent. A plain paragraph has no features, so it
+follows its container and any number of them cannot outvote it. Messages passed once up and once
 down the tree give every node's exact marginal; blocks above one half are the main text.
 
 Weights and edge potentials are learned from labelled pages, which ``labelled_pages`` writes
@@ -31,6 +32,8 @@ _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i im
 _HIDDEN = frozenset("script style noscript template title textarea select iframe svg math object".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _CLOSED_BY = {"p": None, "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr", "td": "td th", "th": "td th", "option": "option"}
+_OUTER = frozenset(("root", "html", "body"))
+_TELLING = frozenset("article main nav header footer aside form h1 button dialog menu address".split())
 _IN_P = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 
 
@@ -102,10 +105,13 @@ def parse(source: str) -> Page:
                 linked.append(0)
                 length.append(0)
     flush()
-    features = [
-        [f"tag {tag}", *(f"named {word}" for word in words), f"length {min(6, n.bit_length() // 2)}", *(["links"] if 2 * links > n else [])]
-        for tag, words, n, links in zip(tags, names, length, linked)
-    ]
+    features = [["outermost"] if tag in _OUTER else [] for tag in tags]
+    for node, (tag, words) in enumerate(zip(tags, names)):
+        if tag in _TELLING:
+            features[node].append(f"tag {tag}")
+        elif tag not in _OUTER and not words and tags[parents[node]] in _OUTER:
+            features[node].append("in the open")
+        features[node] += [f"named {word}" for word in words] + ["links"] * (2 * linked[node] > length[node])
     return Page(parents, features, blocks)
 
 
@@ -142,7 +148,7 @@ def _beliefs(page: Page, model: Model) -> tuple[list[float], np.ndarray]:
     return chances, expected
 
 
-def labelled_pages(count: int = 300, seed: int = 11) -> list[tuple[Page, list[int]]]:
+def labelled_pages(count: int = 160, seed: int = 11) -> list[tuple[Page, list[int]]]:
     """Made-up pages and each node's label. Content containers hold paragraphs; menus, adverts,
     comments and the like stand around or inside them."""
     draw = np.random.default_rng(seed)
@@ -172,10 +178,10 @@ def labelled_pages(count: int = 300, seed: int = 11) -> list[tuple[Page, list[in
 
 
 @lru_cache(maxsize=1)
-def train(rounds: int = 40) -> Model:
+def train(rounds: int = 30) -> Model:
     """Weights and edge potentials of maximum likelihood on the labelled pages."""
     pages = labelled_pages()
-    weights, edges = defaultdict(float), np.zeros((2, 2))
+    weights, edges = defaultdict(float), np.log(np.full((2, 2), 0.5))
     past, past_edges = defaultdict(lambda: 1e-6), np.full((2, 2), 1e-6)
     for _ in range(rounds):
         slope, edge_slope = defaultdict(float), np.zeros((2, 2))
@@ -193,6 +199,7 @@ def train(rounds: int = 40) -> Model:
             weights[name] -= 0.5 * value / past[name] ** 0.5
         past_edges += edge_slope**2
         edges = edges - 0.3 * edge_slope / np.sqrt(past_edges)
+        edges -= np.log(np.exp(edges).sum(axis=1, keepdims=True))
     return Model(dict(weights), edges)
 
 
