@@ -14,6 +14,8 @@ other columns are ignored. Offsets count code points, ends are exclusive.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockstat import workspace
+
 SCOPE = 200
 #: Kind: pattern, the group that is measured, its least length.
 STRONG = {
@@ -31,7 +33,7 @@ KINDS = [*STRONG, *WEAK]
 COMPLEMENTS = {
     "random": ("access", "identifier", "endpoint"),
     "identifier": ("assign", "hex", "random"),
-    "endpoint": ("assign", "access", "hex"),
+    "endpoint": ("assign", "access", "hex", "random"),
 }
 
 
@@ -51,7 +53,8 @@ def find_credentials(documents: DataFrame) -> DataFrame:
         .where("valid")
         .select("doc_id", "kind", (F.col("end") - F.col("length")).alias("start"), "end")
     )
-    return _linked(spans)
+    workspace.shared_dir(documents.sparkSession)
+    return _linked(spans.checkpoint())
 
 
 def _pieces(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:

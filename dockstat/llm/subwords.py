@@ -19,6 +19,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
@@ -27,6 +28,7 @@ from dockstat.llm import text_blocks
 _BLANK = "▁"
 _CHUNK = re.compile(f"{_BLANK}*[^{_BLANK}]+|{_BLANK}+")
 _REMEMBERED = 1 << 19
+_DECODED_ROWS = 256
 _NONE = np.iinfo(np.int32).max
 
 
@@ -139,10 +141,18 @@ def _decoded(batches, pieces):
     raw = [text.replace(_BLANK, " ").encode() for text in pieces.texts]
     for byte, i in pieces.bytes.items():
         raw[i] = bytes([byte])
+    table = np.frombuffer(b"".join(raw), np.uint8)
+    sizes = np.array([len(x) for x in raw])
+    begins = np.cumsum(sizes) - sizes
     for batch in batches:
-        lists = batch.column(1)
-        texts = [b"".join([raw[i] for i in ids or []])[1:].decode() for ids in (x.as_py() for x in lists)]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(texts, pa.string()), pa.array([len(x) if x.is_valid else 0 for x in lists], pa.int64())],
-            ["doc_id", "text", "n_pieces"],
-        )
+        for part in (batch.slice(at, _DECODED_ROWS) for at in range(0, len(batch), _DECODED_ROWS)):
+            ids = part.column(1).flatten().to_numpy()
+            counts = pc.fill_null(pc.list_value_length(part.column(1)), 0).to_numpy()
+            ends = np.cumsum(np.append(0, sizes[ids]))
+            data = table[np.arange(ends[-1]) + np.repeat(begins[ids] - ends[:-1], sizes[ids])].tobytes()
+            cuts = ends[np.cumsum(np.append(0, counts))].tolist()
+            texts = [data[a + 1 : b] for a, b in zip(cuts, cuts[1:])]  # without the blank that encoding puts first
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(counts.astype(np.int64))],
+                ["doc_id", "text", "n_pieces"],
+            )
