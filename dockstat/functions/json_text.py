@@ -52,8 +52,9 @@ def integer_or_absent(value: Column) -> Column:
 
 # In a text that is one valid JSON object: the opening brace, the first key
 # (a JSON string) and its colon, then the first value when that value is a
-# string, captured with its escapes.
-_FIRST_STRING_FIELD = r'^\{\s*"(?:[^"\\]|\\.)*"\s*:\s*"((?:[^"\\]|\\.)*)"'
+# string, captured with its escapes. The possessive runs keep the matcher's stack
+# flat however long the strings are.
+_FIRST_STRING_FIELD = r'^\{\s*"[^"\\]*+(?:\\.[^"\\]*+)*+"\s*:\s*"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 
 
 def json_string_content(escaped: Column) -> Column:

@@ -28,7 +28,7 @@ def current_trip_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of each file's latest delivery, written as the current trip table
     (partitioned by file, so a later re-delivery replaces one partition)."""
     out = f"{workspace.run_dir(spark, 'current_trip_records')}/current_trip_records"
-    delivered.current_records(spark, tables_dir).write.mode("overwrite").option(
+    delivered.current_records(spark, tables_dir).hint("rebalance", "file_name").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("file_name").parquet(out)
     # A declared schema keeps the partition column a string whatever the names look like.
@@ -142,7 +142,7 @@ def _direction_counts(summary: DataFrame, direction: str) -> DataFrame:
 
 
 def counts_with_divisors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    summary = delivered.daily_summary(spark, tables_dir)
+    summary = delivered.stored_summary(spark, tables_dir)
     return counts.counts_with_divisors(
         _direction_counts(summary, "departures"),
         _direction_counts(summary, "arrivals"),
@@ -154,17 +154,17 @@ def counts_with_divisors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mean_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    summary = delivered.daily_summary(spark, tables_dir)
+    summary = delivered.stored_summary(spark, tables_dir)
     return profiles.mean_per_day(_direction_counts(summary, "departures"), delivered.divisors_of(summary))
 
 
 def mean_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    summary = delivered.daily_summary(spark, tables_dir)
+    summary = delivered.stored_summary(spark, tables_dir)
     return profiles.mean_per_day(_direction_counts(summary, "arrivals"), delivered.divisors_of(summary))
 
 
 def _direction_means(spark: SparkSession, tables_dir: str):
-    summary = delivered.daily_summary(spark, tables_dir)
+    summary = delivered.stored_summary(spark, tables_dir)
     divisors = delivered.divisors_of(summary)
     return (
         profiles.mean_per_day(_direction_counts(summary, "departures"), divisors),
@@ -188,7 +188,7 @@ def direction_profile_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    summary = delivered.daily_summary(spark, tables_dir)
+    summary = delivered.stored_summary(spark, tables_dir)
     return profiles.station_weekday_profile(summary, delivered.divisors_of(summary))
 
 
@@ -200,7 +200,7 @@ def station_weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mean_profile_distinct_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    summary = delivered.daily_summary(spark, tables_dir)
+    summary = delivered.stored_summary(spark, tables_dir)
     return profiles.station_weekday_profile(summary, delivered.divisors_of(summary, distinct_dates=True))
 
 
@@ -251,11 +251,11 @@ def weekday_share_of_week(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def yearly_profile_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.yearly_profile_comparison(delivered.daily_summary(spark, tables_dir))
+    return reports.yearly_profile_comparison(delivered.stored_summary(spark, tables_dir))
 
 
 def approx_daily_departure_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.approx_daily_departure_quantiles(delivered.daily_summary(spark, tables_dir))
+    return reports.approx_daily_departure_quantiles(delivered.stored_summary(spark, tables_dir))
 
 
 def approx_top_origins(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -268,7 +268,7 @@ def station_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def running_profile_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.running_profile_by_batch(
-        delivered.daily_summary(spark, tables_dir),
+        delivered.stored_summary(spark, tables_dir),
         deliveries.latest_file_deliveries(tables.trip_files(spark, tables_dir)),
     )
 
@@ -277,12 +277,8 @@ def running_profile_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def direction_balance_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    current = delivered.current_trips(spark, tables_dir)
-    return checks.direction_balance_check(
-        current,
-        counts.merge_counts(counts.departure_counts_by_batch(current)),
-        counts.merge_counts(counts.arrival_counts_by_batch(current)),
-    )
+    routes = counts.trips_by_route(delivered.current_trips(spark, tables_dir))
+    return checks.direction_balance_check(delivered.stored(routes))
 
 
 def unknown_station_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -305,6 +301,7 @@ def log_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
         logs.count_log_entries(count_lines),
         logs.coverage_log_entries(tables.coverage_log(spark, tables_dir)),
         count_lines,
+        tables.coverage_log(spark, tables_dir),
     )
 
 
@@ -330,21 +327,17 @@ def profile_version_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def count_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count-log lines of the current trip rows, one per batch and direction,
-    also appended to a log under a fresh run folder."""
+    appended to one log per direction under a fresh run folder."""
     run = workspace.run_dir(spark, "count_log_lines")
-    summary = stages.write_summary(delivered.daily_summary(spark, tables_dir), f"{run}/summary")
-    lines = logs.count_log_lines(counts.counts_by_batch(summary, "departures"), "departures").unionByName(
-        logs.count_log_lines(counts.counts_by_batch(summary, "arrivals"), "arrivals")
-    )
-    lines.write.mode("append").parquet(f"{run}/count_log")
-    return spark.read.parquet(f"{run}/count_log").select("batch_id", "direction", "line")
+    summary = delivered.stored_summary(spark, tables_dir)
+    return logs.append_count_lines(summary, run).select("batch_id", "direction", "line")
 
 
 def coverage_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coverage lines of the current trip rows, one per batch, also appended
     to a log under a fresh run folder."""
     run = workspace.run_dir(spark, "coverage_log_lines")
-    summary = stages.write_summary(delivered.daily_summary(spark, tables_dir), f"{run}/summary")
+    summary = delivered.stored_summary(spark, tables_dir)
     batch_trips = summary.groupBy("batch_id").agg(F.sum("departures").cast("long").alias("trips"))
     lines = logs.coverage_log_lines(counts.observed_days_by_batch(summary), batch_trips)
     lines.write.mode("append").parquet(f"{run}/coverage_log")
@@ -370,40 +363,30 @@ def parse_trip_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed trips of the batch files' valid lines; rejected lines are
     quarantined and the typed trips written under a fresh run folder."""
     out = workspace.run_dir(spark, "parse_trip_lines")
-    classified = raw_lines.classify_lines(raw_lines.batch_lines(tables.spread_thin_scan(tables.trip_lines(spark, tables_dir))))
-    classified.write.mode("overwrite").parquet(f"{out}/classified")
-    stored = spark.read.parquet(f"{out}/classified")
-    stored.where(F.col("reason").isNotNull()).select("file_name", "line_no", "value", "reason").write.mode(
-        "overwrite"
-    ).parquet(f"{out}/quarantine")
-    typed = stored.where(F.col("reason").isNull()).select(
-        "file_name", "line_no", "start_text", "trip_date", "weekday", "origin_id", "destination_id"
-    )
-    typed.write.mode("overwrite").parquet(f"{out}/trips")
-    return spark.read.parquet(f"{out}/trips")
+    return stages.store_parsed_lines(tables.trip_lines(spark, tables_dir), out)
 
 
 def malformed_trip_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected lines of batch files with their reason, written as a table."""
     out = workspace.run_dir(spark, "malformed_trip_lines")
-    raw_lines.malformed_trip_lines(tables.spread_thin_scan(tables.trip_lines(spark, tables_dir))).write.mode("overwrite").parquet(
+    raw_lines.malformed_trip_lines(tables.trip_lines(spark, tables_dir)).write.mode("overwrite").parquet(
         f"{out}/quarantine"
     )
     return spark.read.parquet(f"{out}/quarantine")
 
 
 def trip_directory_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return raw_lines.trip_directory_batches(tables.spread_thin_scan(tables.trip_lines(spark, tables_dir)))
+    return raw_lines.trip_directory_batches(tables.trip_lines(spark, tables_dir))
 
 
 def ingest_trip_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = workspace.run_dir(spark, "ingest_trip_files")
-    return stages.ingest_trip_files(spark, tables.spread_thin_scan(tables.trip_lines(spark, tables_dir)), f"{run}/logs", run)
+    return stages.ingest_trip_files(spark, tables.trip_lines(spark, tables_dir), f"{run}/logs", run)
 
 
 def raw_files_weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = workspace.run_dir(spark, "raw_files_weekday_profile")
-    return stages.raw_files_weekday_profile(spark, tables.spread_thin_scan(tables.trip_lines(spark, tables_dir)), run)
+    return stages.raw_files_weekday_profile(spark, tables.trip_lines(spark, tables_dir), run)
 
 
 def gather_weekday_means(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -428,7 +411,7 @@ def refresh_means_with_new_files(spark: SparkSession, tables_dir: str) -> DataFr
     run = workspace.run_dir(spark, "refresh_means_with_new_files")
     logs.seed_log(tables.count_logs(spark, tables_dir), f"{run}/logs/count_logs")
     logs.seed_log(tables.coverage_log(spark, tables_dir), f"{run}/logs/coverage_log")
-    return stages.refresh_means_with_new_files(spark, tables.spread_thin_scan(tables.trip_lines(spark, tables_dir)), f"{run}/logs", run)
+    return stages.refresh_means_with_new_files(spark, tables.trip_lines(spark, tables_dir), f"{run}/logs", run)
 
 
 def incremental_profile_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -442,13 +425,30 @@ def streaming_trip_line_profile(spark: SparkSession, tables_dir: str) -> DataFra
     """Stream the delivered trip lines through the streaming profile job."""
     run = workspace.run_dir(spark, "streaming_trip_line_profile")
     return trip_line_profile.run_to_completion(
-        spark, tables_dir, f"{run}/out", f"{run}/checkpoints", name_filter="trip_lines.parquet"
+        spark, f"{tables.table_path(tables_dir, 'trip_lines')}*", f"{run}/out", f"{run}/checkpoints"
     )
 
 
+def _hourly_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    hours = reports.start_hours(delivered.current_records(spark, tables_dir))
+    return delivered.stored(trips.daily_station_summary(hours, ["hour"]))
+
+
 def hourly_departure_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typical departures per station, weekday and local start hour."""
-    records = delivered.current_records(spark, tables_dir)
-    hours = reports.start_hours(records)
-    divisors = counts.weekday_divisors(counts.observed_days_by_batch(hours))
-    return reports.hourly_departure_profile(hours, divisors)
+    hourly = _hourly_movements(spark, tables_dir)
+    profile = reports.hourly_profile(hourly, delivered.divisors_of(hourly), "departures")
+    return profile.where(F.col("hour").isNotNull())
+
+
+def hourly_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical arrivals per destination, weekday and the local hour in which the trip started."""
+    hourly = _hourly_movements(spark, tables_dir)
+    return reports.hourly_profile(hourly, delivered.divisors_of(hourly), "arrivals")
+
+
+def rider_kind_weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The station weekday profile split by kind of rider; days are those of all riders."""
+    riders = trips.trips_from_records(delivered.current_records(spark, tables_dir), ["rider_kind"])
+    summary = delivered.stored(trips.daily_station_summary(riders, ["rider_kind"]))
+    return profiles.station_weekday_profile(summary, delivered.divisors_of(summary), ["rider_kind"])

@@ -6,19 +6,27 @@ from pyspark.sql import functions as F
 from dockstat.functions import start_form, start_text_from_field, trip_date_from_text
 
 
-def direction_balance_check(trips: DataFrame, departures: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Per weekday: trips, merged departures and merged arrivals, which must agree."""
-    per_day = trips.groupBy("weekday").agg(F.count(F.lit(1)).alias("trips"))
-    dep = departures.groupBy("weekday").agg(F.sum("trips").cast("long").alias("departures"))
-    arr = arrivals.groupBy("weekday").agg(F.sum("trips").cast("long").alias("arrivals"))
-    joined = per_day.join(dep, "weekday", "left").join(arr, "weekday", "left")
+def direction_balance_check(routes: DataFrame) -> DataFrame:
+    """Per weekday: trips, merged departures and merged arrivals, which must agree.
+
+    ``routes`` has the trips per weekday, origin and destination; each direction is
+    merged over its own stations first, as in the profile."""
+
+    def merged(station: str, name: str) -> DataFrame:
+        by_station = routes.groupBy("weekday", station).agg(F.sum("trips").alias("_n"))
+        return by_station.groupBy("weekday").agg(F.sum("_n").cast("long").alias(name))
+
+    per_day = routes.groupBy("weekday").agg(F.sum("trips").cast("long").alias("trips"))
+    joined = per_day.join(merged("origin_id", "departures"), "weekday", "left").join(
+        merged("destination_id", "arrivals"), "weekday", "left"
+    )
     balanced = F.coalesce(
         (F.col("trips") == F.col("departures")) & (F.col("trips") == F.col("arrivals")), F.lit(False)
     )
     return joined.select("weekday", "trips", "departures", "arrivals", balanced.alias("balanced"))
 
 
-def log_consistency_check(count_entries: DataFrame, coverage_entries: DataFrame, count_lines: DataFrame) -> DataFrame:
+def log_consistency_check(count_entries: DataFrame, coverage_entries: DataFrame, count_lines: DataFrame, coverage_lines: DataFrame) -> DataFrame:
     """Per stored run (``line_no``): departures and arrivals logged, trips
     covered, and whether all three are present and equal."""
     sums = count_entries.groupBy("line_no").agg(
@@ -32,7 +40,8 @@ def log_consistency_check(count_entries: DataFrame, coverage_entries: DataFrame,
     covered = coverage_entries.where(F.col("key") == "viajes totales").groupBy("line_no").agg(
         F.sum("value").alias("covered_trips")
     )
-    runs = present.join(sums, "line_no", "left").join(covered, "line_no", "full_outer")
+    numbers = count_lines.select("line_no").union(coverage_lines.select("line_no")).distinct()
+    runs = numbers.join(present, "line_no", "left").join(sums, "line_no", "left").join(covered, "line_no", "left")
     departures = F.when(F.col("_has_dep") == 1, F.coalesce(F.col("_dep"), F.lit(0))).cast("long")
     arrivals = F.when(F.col("_has_arr") == 1, F.coalesce(F.col("_arr"), F.lit(0))).cast("long")
     staged = runs.select(

@@ -37,6 +37,11 @@ def arrival_counts_by_batch(trips: DataFrame) -> DataFrame:
     )
 
 
+def trips_by_route(trips: DataFrame) -> DataFrame:
+    """Trips per start weekday, origin and destination."""
+    return trips.groupBy("weekday", "origin_id", "destination_id").agg(F.count(F.lit(1)).alias("trips"))
+
+
 def merge_counts(batch_counts: DataFrame) -> DataFrame:
     """Sum per-batch counts over all batches: ``weekday, station_id, trips``."""
     return batch_counts.groupBy("weekday", "station_id").agg(F.sum("trips").cast("long").alias("trips"))
@@ -54,9 +59,7 @@ def merged_from_summary(summary: DataFrame, direction: str) -> DataFrame:
 def observed_dates_by_batch(dated: DataFrame) -> DataFrame:
     """Distinct ``batch_id, trip_date, weekday`` of trips, or of a daily summary.
 
-    On a summary the dates are those of rows with a movement. Reading the
-    movement columns keeps this branch on the very same summary aggregate as
-    the count branch, so Spark reuses its exchange and scans the trips once.
+    On a summary the dates are those of rows with a movement.
     """
     if "departures" in dated.columns:
         dated = dated.where(F.col("departures") + F.col("arrivals") > 0)

@@ -80,23 +80,14 @@ def redelivery_changes(trip_files: DataFrame, trip_records: DataFrame) -> DataFr
 
 
 def repeated_trip_records(trip_records: DataFrame) -> DataFrame:
-    """Rows that occur more than once (equal in every column, nulls equal),
-    with their number of copies.
+    """Rows that occur more than once, with their number of copies.
 
-    Only ``record_id, delivery_id`` pairs seen twice can hold copies, so those
-    narrow keys are counted first and the full rows are grouped only for them:
-    the wide shuffle covers the few repeated rows, not the whole table.
-    """
-    keys = ["record_id", "delivery_id"]
-    candidates = (
-        trip_records.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*keys)
-    )
-    rows = trip_records.join(candidates, keys, "left_semi")
+    Rows of one delivery with the same ``record_id`` are copies, so counting these two
+    columns is enough."""
     return (
-        rows.groupBy(*trip_records.columns)
+        trip_records.groupBy("record_id", "delivery_id")
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
-        .select("record_id", "delivery_id", "copies")
     )
 
 

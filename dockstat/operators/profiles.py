@@ -6,6 +6,8 @@ movement has no row (no zero fill). Totals add the two direction means, so a
 round trip counts once at each end.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,18 +21,6 @@ def mean_per_day(counts: DataFrame, divisors: DataFrame) -> DataFrame:
     )
 
 
-def mean_total_usage(mean_departures: DataFrame, mean_arrivals: DataFrame) -> DataFrame:
-    """Departures mean plus arrivals mean per key; a one-sided key keeps its value.
-
-    The two sides are stacked and grouped rather than joined, so null station
-    ids (which an equi-join would not match) form one group."""
-    return (
-        direction_profile_rows(mean_departures, mean_arrivals)
-        .groupBy("station_id", "weekday")
-        .agg(F.sum("mean_trips").alias("mean_trips"))
-    )
-
-
 def direction_profile_rows(mean_departures: DataFrame, mean_arrivals: DataFrame) -> DataFrame:
     """Both direction profiles as one table with a ``direction`` column."""
     columns = ["station_id", "weekday", "mean_trips"]
@@ -39,15 +29,15 @@ def direction_profile_rows(mean_departures: DataFrame, mean_arrivals: DataFrame)
     )
 
 
-def station_movements(summary: DataFrame) -> DataFrame:
+def station_movements(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Departures and arrivals per station and weekday, summed over batches."""
-    return summary.groupBy("station_id", "weekday").agg(
+    return summary.groupBy("station_id", "weekday", *by).agg(
         F.sum("departures").cast("long").alias("departures"),
         F.sum("arrivals").cast("long").alias("arrivals"),
     )
 
 
-def profile_from_movements(movements: DataFrame, divisors: DataFrame) -> DataFrame:
+def profile_from_movements(movements: DataFrame, divisors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The full profile row: days, both counts, both means and their total."""
     with_days = attach_divisors(movements, divisors)
     mean_departures = F.col("departures") / F.col("days")
@@ -55,6 +45,7 @@ def profile_from_movements(movements: DataFrame, divisors: DataFrame) -> DataFra
     return with_days.select(
         "station_id",
         "weekday",
+        *by,
         "days",
         "departures",
         "arrivals",
@@ -64,6 +55,7 @@ def profile_from_movements(movements: DataFrame, divisors: DataFrame) -> DataFra
     )
 
 
-def station_weekday_profile(summary: DataFrame, divisors: DataFrame) -> DataFrame:
-    """Profile of every station weekday with a movement, from the daily summary."""
-    return profile_from_movements(station_movements(summary), divisors)
+def station_weekday_profile(summary: DataFrame, divisors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Profile of every station weekday with a movement, from the daily summary; split by the
+    columns ``by`` if any are given."""
+    return profile_from_movements(station_movements(summary, by), divisors, by)

@@ -7,6 +7,8 @@ from it. It is built with a map-side partial aggregate, so even a station that
 takes a third of all trips leaves each task as one row per batch and date.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,9 +35,9 @@ def trip_start_dates(current_records: DataFrame) -> DataFrame:
     )
 
 
-def trips_from_records(current_records: DataFrame, strict: bool = False) -> DataFrame:
+def trips_from_records(current_records: DataFrame, by: Sequence[str] = (), strict: bool = False) -> DataFrame:
     """Typed trips of current rows: ``batch_id, trip_date, weekday, origin_id,
-    destination_id``. Rows without a valid start date are dropped, or, with
+    destination_id`` and the columns ``by``. Rows without a valid start date are dropped, or, with
     ``strict=True``, fail the job.
 
     The date is derived inside a one-element ``inline``: Catalyst cannot push
@@ -51,10 +53,11 @@ def trips_from_records(current_records: DataFrame, strict: bool = False) -> Data
         trip_date.alias("trip_date"),
         F.col("idunplug_station").alias("origin_id"),
         F.col("idplug_station").alias("destination_id"),
+        *by,
     )
     dated = current_records.select(F.inline(F.array(row)))
     return dated.where(F.col("trip_date").isNotNull()).select(
-        "batch_id", "trip_date", weekday_of(F.col("trip_date")).alias("weekday"), "origin_id", "destination_id"
+        "batch_id", "trip_date", weekday_of(F.col("trip_date")).alias("weekday"), "origin_id", "destination_id", *by
     )
 
 
@@ -68,8 +71,8 @@ def trip_end_events(trips: DataFrame) -> DataFrame:
     return trips.select("batch_id", "weekday", F.inline(ends)).select("batch_id", "direction", "weekday", "station_id")
 
 
-def daily_station_summary(trips: DataFrame) -> DataFrame:
-    """Departures and arrivals per ``batch_id, trip_date, station_id``.
+def daily_station_summary(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Departures and arrivals per ``batch_id, trip_date, station_id`` and the columns ``by``.
 
     Each trip is emitted once per end with a one-hot (departure, arrival) pair,
     then summed; a null station is one group.
@@ -87,7 +90,7 @@ def daily_station_summary(trips: DataFrame) -> DataFrame:
         ),
     )
     return (
-        trips.select("batch_id", "trip_date", "weekday", F.inline(ends))
-        .groupBy("batch_id", "trip_date", "weekday", "station_id")
+        trips.select("batch_id", "trip_date", "weekday", *by, F.inline(ends))
+        .groupBy("batch_id", "trip_date", "weekday", *by, "station_id")
         .agg(F.sum("dep").alias("departures"), F.sum("arr").alias("arrivals"))
     )

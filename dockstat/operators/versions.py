@@ -16,7 +16,7 @@ def profile_version_changes(profile_docs: DataFrame) -> DataFrame:
 
     newest = version(1, "new_mean")
     older = version(2, "old_mean")
-    superseding = older.select("direction").distinct()
+    superseding = logs.latest_documents(profile_docs, 2).select("direction").distinct()
     newest = newest.join(F.broadcast(superseding), "direction", "left_semi")
     old = older.select(F.col("direction").alias("_d"), F.col("station_id").alias("_s"), F.col("weekday").alias("_w"), "old_mean")
     new = newest.select("direction", "station_id", "weekday", "new_mean")

@@ -1,19 +1,20 @@
 """The shared front of every job on delivered trip tables.
 
-``current rows -> trips -> daily summary -> divisors``. Each function is lazy;
-a job that uses the summary twice (counts and divisors) gets one scan of the
-trip table, because both branches read the same aggregate exchange.
+``current rows -> trips -> daily summary -> divisors``. A job that uses the summary
+twice, for counts and for divisors, takes the stored one: the trip table is read
+once, whatever the optimizer does to either branch.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dockstat import workspace
 from dockstat.operators import counts, deliveries, trips
 from dockstat.sources import tables
 
 
 def current_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.current_trip_records(
-        tables.spread_thin_scan(tables.trip_records(spark, tables_dir)), tables.trip_files(spark, tables_dir)
+        tables.trip_records(spark, tables_dir), tables.trip_files(spark, tables_dir)
     )
 
 
@@ -29,6 +30,16 @@ def daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trips.daily_station_summary(current_trips(spark, tables_dir))
 
 
+def stored(summary: DataFrame) -> DataFrame:
+    """The summary, computed and checkpointed; small next to the trips it came from."""
+    workspace.shared_dir(summary.sparkSession)
+    return summary.checkpoint()
+
+
+def stored_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stored(daily_summary(spark, tables_dir))
+
+
 def divisors_of(summary: DataFrame, distinct_dates: bool = False) -> DataFrame:
     if distinct_dates:
         return counts.weekday_divisors_distinct_dates(summary)

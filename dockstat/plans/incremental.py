@@ -71,8 +71,10 @@ def replacing_deliveries(pending: DataFrame, applied: DataFrame) -> DataFrame:
 def file_state(trip_records: DataFrame, replacing: DataFrame) -> DataFrame:
     """Daily summary rows of the replacing deliveries, plus one empty marker
     row per file so that a delivery without valid trips still clears its
-    file's partition."""
-    rows = trip_records.join(replacing, "delivery_id")
+    file's partition. The range of new delivery ids is pushed into the scan, so files
+    and row groups of applied deliveries are skipped."""
+    low, high = replacing.agg(F.min("delivery_id"), F.max("delivery_id")).first()
+    rows = trip_records.where(F.col("delivery_id").between(low, high)).join(replacing, "delivery_id")
     summary = trips.daily_station_summary(trips.trips_from_records(rows)).withColumnRenamed("batch_id", "file_name")
     with_delivery = summary.join(replacing, "file_name")
     markers = replacing.select(

@@ -45,11 +45,25 @@ def _stacked_counts(summary: DataFrame) -> DataFrame:
     )
 
 
-def ingest_summary(spark: SparkSession, summary: DataFrame, log_dir: str, run_dir: str) -> DataFrame:
-    """Append the log lines of the batches of a stored daily summary."""
-    departure_lines = logs.count_log_lines(counts.counts_by_batch(summary, "departures"), "departures")
-    arrival_lines = logs.count_log_lines(counts.counts_by_batch(summary, "arrivals"), "arrivals")
-    coverage_lines = logs.coverage_log_lines(counts.observed_days_by_batch(summary), _batch_trips(summary))
+def _with_empty_batches(batches: DataFrame, lines: DataFrame, **empty: str) -> DataFrame:
+    """A line for every batch; those without a valid trip get the empty one."""
+    joined = batches.join(lines, "batch_id", "left")
+    return joined.select("batch_id", *(F.coalesce(name, F.lit(text)).alias(name) for name, text in empty.items()))
+
+
+def ingest_summary(spark: SparkSession, summary: DataFrame, batches: DataFrame, log_dir: str, run_dir: str) -> DataFrame:
+    """Append the log lines of all ``batches``, counted in a stored daily summary."""
+    departure_lines, arrival_lines = (
+        _with_empty_batches(
+            batches, logs.count_log_lines(counts.counts_by_batch(summary, direction), direction), direction=direction, line="[]"
+        )
+        for direction in DIRECTIONS
+    )
+    coverage_lines = _with_empty_batches(
+        batches,
+        logs.coverage_log_lines(counts.observed_days_by_batch(summary), _batch_trips(summary)),
+        line=f'{{"{logs.TRIP_COUNT_KEY}":0}}',
+    )
     return logs.append_logs(
         spark,
         f"{log_dir}/count_logs",
@@ -73,10 +87,21 @@ def ingest_trip_files(spark: SparkSession, lines: DataFrame, log_dir: str, run_d
     summary = write_summary(
         trips.daily_station_summary(raw_lines.trips_from_lines(lines)), f"{run_dir}/summary"
     )
-    ingest_summary(spark, summary, log_dir, run_dir)
+    batches = raw_lines.batch_lines(lines).select(F.col("file_name").alias("batch_id")).distinct()
+    ingest_summary(spark, summary, write_summary(batches, f"{run_dir}/batches"), log_dir, run_dir)
     return _stacked_counts(summary)
 
 
+def store_parsed_lines(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Typed trips of the batch files' valid lines. Trips and rejected lines are written in one
+    pass, as two partitions; only rejected lines keep their text."""
+    parsed = raw_lines.classify_lines(raw_lines.batch_lines(lines)).withColumn("rejected", F.col("reason").isNotNull())
+    kept = parsed.withColumn("value", F.when(F.col("rejected"), F.col("value")))
+    kept.write.partitionBy("rejected").parquet(f"{out_dir}/lines")
+    stored = lines.sparkSession.read.parquet(f"{out_dir}/lines").where(~F.col("rejected"))
+    return stored.select("file_name", "line_no", "start_text", "trip_date", "weekday", "origin_id", "destination_id")
+
+
 def means_from_logs(count_log: DataFrame, coverage_log: DataFrame) -> DataFrame:
     """Per direction, station and weekday: summed counts, summed days, mean."""
     merged = (
@@ -172,6 +197,18 @@ def raw_files_weekday_profile(spark: SparkSession, lines: DataFrame, out_dir: st
     return stored
 
 
+def landing_folder_profile(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """The whole batch job on a folder of JSON Lines files.
+
+    Writes the profiles as :func:`raw_files_weekday_profile` does and the rejected lines,
+    with file name, line number and reason, to ``out_dir/quarantine``."""
+    scanned = raw_lines.scan_landing_folder(spark, folder)
+    classified = raw_lines.classify_lines(raw_lines.batch_lines(scanned))
+    rejected = raw_lines.number_lines(classified.where(F.col("reason").isNotNull()), scanned)
+    rejected.select("file_name", "line_no", "value", "reason").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return raw_files_weekday_profile(spark, scanned, out_dir)
+
+
 def refresh_means_with_new_files(
     spark: SparkSession, new_lines: DataFrame, log_dir: str, run_dir: str
 ) -> DataFrame:

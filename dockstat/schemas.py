@@ -88,14 +88,3 @@ TABLES = {
     "coverage_log": COVERAGE_LOG,
     "profile_docs": PROFILE_DOCS,
 }
-
-# Columns of the typed trip DataFrame every counting operator consumes.
-TRIPS = T.StructType(
-    [
-        T.StructField("batch_id", T.StringType()),
-        T.StructField("trip_date", T.DateType()),
-        T.StructField("weekday", T.IntegerType()),
-        T.StructField("origin_id", T.LongType()),
-        T.StructField("destination_id", T.LongType()),
-    ]
-)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from dockstat import schemas
+from dockstat.operators.counts import counts_by_batch
 
 TRIP_COUNT_KEY = "viajes totales"
 PROFILE_ORDER = ("station_id", "weekday", "mean_trips")
@@ -99,6 +100,15 @@ def count_log_lines(batch_counts: DataFrame, direction: str) -> DataFrame:
     )
 
 
+def append_count_lines(summary: DataFrame, log_dir: str) -> DataFrame:
+    """Append a summary's lines to the log of each direction and return both logs' lines."""
+    paths = []
+    for direction in ("departures", "arrivals"):
+        paths.append(f"{log_dir}/{direction}_log")
+        count_log_lines(counts_by_batch(summary, direction), direction).write.mode("append").parquet(paths[-1])
+    return summary.sparkSession.read.parquet(*paths)
+
+
 def coverage_log_lines(batch_days: DataFrame, batch_trips: DataFrame) -> DataFrame:
     """One JSON object per batch: days per observed weekday and its trip count."""
     days = batch_days.groupBy("batch_id").agg(
@@ -130,7 +140,9 @@ def profile_document(profile: DataFrame) -> DataFrame:
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

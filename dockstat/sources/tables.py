@@ -43,15 +43,3 @@ def coverage_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "profile_docs")
-
-
-def spread_thin_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the session has cores.
-
-    Parsing the start field is the CPU-heavy step; a table stored as one or two
-    row groups would otherwise parse in one or two tasks. A scan that already
-    has enough splits, as any large table does, is left as it is, so no
-    shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

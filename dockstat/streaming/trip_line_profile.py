@@ -7,7 +7,7 @@ Parquet files). Two queries share the parsing:
 * valid trips feed a streaming aggregate -- the daily summary per batch, date
   and station -- kept in Spark's checkpointed state store. Each trigger hands
   the complete summary to ``foreachBatch``, which rebuilds the profile from it
-  and overwrites the profile table.
+  and writes it to a folder of its own before naming that one the current profile.
 
 No watermark is set: no line is too late, because the summary is keyed by
 batch and date, not by arrival time, and its size is bounded by batches x
@@ -26,10 +26,13 @@ from dockstat.sources import raw_lines
 
 def _profile_writer(profile_path: str):
     def write(summary: DataFrame, epoch_id: int) -> None:
-        del epoch_id
+        summary.persist()
         divisors = counts.weekday_divisors(counts.observed_days_by_batch(summary))
         profile = profiles.station_weekday_profile(summary, divisors)
-        profile.write.mode("overwrite").parquet(profile_path)
+        profile.write.mode("overwrite").parquet(f"{profile_path}/{epoch_id}")
+        current = summary.sparkSession.range(1).select(F.lit(epoch_id).cast("long").alias("epoch"))
+        current.write.mode("append").parquet(f"{profile_path}_current")
+        summary.unpersist()
 
     return write
 
@@ -41,17 +44,13 @@ def start_trip_line_profile(
     checkpoint_dir: str,
     max_files_per_trigger=None,
     available_now: bool = True,
-    name_filter=None,
 ):
     """Start the quarantine and profile queries; returns both query handles.
 
-    ``source`` is a folder of Parquet files of trip lines (``name_filter``, a
-    glob, picks some of its files). With ``available_now`` the queries process
+    ``source`` is a folder of Parquet files of trip lines (or a glob of them). With ``available_now`` the queries process
     what is there and stop.
     """
     reader = spark.readStream.schema(schemas.TRIP_LINES)
-    if name_filter is not None:
-        reader = reader.option("pathGlobFilter", name_filter)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     classified = raw_lines.classify_lines(raw_lines.batch_lines(reader.parquet(source)))
@@ -86,11 +85,10 @@ def run_to_completion(
     out_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger=None,
-    name_filter=None,
 ) -> DataFrame:
     """Process every line currently in ``source`` and return the profile table."""
     started = start_trip_line_profile(
-        spark, source, out_dir, checkpoint_dir, max_files_per_trigger, name_filter=name_filter
+        spark, source, out_dir, checkpoint_dir, max_files_per_trigger
     )
     for query in started:
         query.awaitTermination()
@@ -98,4 +96,6 @@ def run_to_completion(
 
 
 def read_profile(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/profile")
+    """The profile of the last trigger that finished; it stays while the next one is written."""
+    epoch = spark.read.parquet(f"{out_dir}/profile_current").agg(F.max("epoch")).first()[0]
+    return spark.read.parquet(f"{out_dir}/profile/{epoch}")

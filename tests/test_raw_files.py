@@ -198,13 +198,3 @@ def test_line_numbers_hold_across_splits_of_one_file(spark, scratch):
     assert [n for n, _ in big] == list(range(1, 3001))
     assert all(value.startswith(f'{{"n": {n},') for n, value in big)
     assert sorted(r.line_no for r in rows if r.file_name == "small.json") == [1, 2]
-
-
-def test_thin_scans_are_spread_and_wide_ones_left_alone(spark):
-    from dockstat.sources.tables import spread_thin_scan
-
-    cores = spark.sparkContext.defaultParallelism
-    thin = spark.range(10).coalesce(1)
-    wide = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread_thin_scan(thin).rdd.getNumPartitions() == cores
-    assert spread_thin_scan(wide) is wide
