@@ -52,13 +52,19 @@ class Pieces:
         hashes = text_blocks.RollingHash(text_blocks.mix(codes + np.uint64(1))).of(ends[:-1], ends[1:])
         order = np.argsort(hashes)
         self._hashes, self._ranks = hashes[order], order.astype(np.int32)
+        self._marked = np.zeros(1 << 20, dtype=bool)  # most substrings are no pieces, which this tells at once
+        self._marked[hashes >> np.uint64(44)] = True
         self.by_rank = np.array(plain, np.int32)
         self.longest = int(np.diff(ends).max())
 
     def ranks(self, hashes: np.ndarray) -> np.ndarray:
         """The place of each substring among the pieces, best first; ``_NONE`` if it is none."""
-        at = np.minimum(np.searchsorted(self._hashes, hashes), len(self._hashes) - 1)
-        return np.where(self._hashes[at] == hashes, self._ranks[at], _NONE)
+        out = np.full(hashes.shape, _NONE, np.int32)
+        likely = self._marked[hashes >> np.uint64(44)]
+        asked = hashes[likely]
+        at = np.minimum(np.searchsorted(self._hashes, asked), len(self._hashes) - 1)
+        out[likely] = np.where(self._hashes[at] == asked, self._ranks[at], _NONE)
+        return out
 
 
 def encode_chunks(chunks: list[str], pieces: Pieces) -> list[list[int]]:
