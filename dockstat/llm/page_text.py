@@ -3,7 +3,8 @@
 The blocks and containers of a page form a tree. Each node is content or not: features of
 its own (a telling tag, words of its class and id, links) speak for one or the other, and a
 potential on each edge ties a node to its parent. A plain paragraph has no features, so it
-follows its container and any number of them cannot outvote it. Messages passed once up and once
+follows its container and any number of them cannot outvote it. Plain containers have none
+that the model knows either, and are passed over: what they hold hangs on the next one above. Messages passed once up and once
 down the tree give every node's exact marginal; blocks above one half are the main text.
 
 Weights and edge potentials are learned from labelled pages, which ``labelled_pages`` writes
@@ -17,7 +18,7 @@ other columns are ignored.
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -48,6 +49,7 @@ def parse(source: str) -> Page:
     parents, tags, names, blocks = [-1], ["root"], [[]], []
     linked, length = [0], [0]
     stack, text, state = [0], [], {"link": 0}
+    still_open = Counter()
 
     def flush():
         joined = " ".join(html.unescape("".join(text)).split())
@@ -57,9 +59,12 @@ def parse(source: str) -> Page:
             length[stack[-1]] += len(joined)
 
     def close(wanted, barrier=()):
+        if not any(still_open[tag] for tag in wanted):
+            return
         for depth in range(len(stack) - 1, 0, -1):
             if tags[stack[depth]] in wanted:
                 flush()
+                still_open.subtract(tags[node] for node in stack[depth:])
                 del stack[depth:]
                 return
             if tags[stack[depth]] in barrier:
@@ -101,6 +106,7 @@ def parse(source: str) -> Page:
                 stack.append(len(parents))
                 parents.append(stack[-2])
                 tags.append(tag)
+                still_open[tag] += 1
                 names.append(sorted({word for found in _NAMES.findall(match[3]) for word in _WORD.findall("".join(found).lower())}))
                 linked.append(0)
                 length.append(0)
@@ -203,11 +209,21 @@ def train(rounds: int = 30) -> Model:
     return Model(dict(weights), edges)
 
 
+def _without_plain_containers(page: Page, model: Model) -> Page:
+    """Each node tied to the nearest one above with a feature that the model knows."""
+    parents = page.parents.copy()
+    for node in range(1, len(parents)):
+        above = parents[node]
+        if above and model.weights.keys().isdisjoint(page.features[above]):
+            parents[node] = parents[above]
+    return page._replace(parents=parents)
+
+
 def main_text(source: str | None, model: Model) -> str:
     page = parse(source or "")
     if not page.blocks:
         return ""
-    chances, _ = _beliefs(page, model)
+    chances, _ = _beliefs(_without_plain_containers(page, model), model)
     return "\n\n".join(text for node, text in page.blocks if chances[node] > 0.5)
 
 

@@ -14,6 +14,12 @@ PAGES = {
     2: ("<article>" + "<p>word</p>" * 500 + "</article>", "\n\n".join(["word"] * 500)),
     3: (None, ""),
     4: ("", ""),
+    6: ("<article>" + "<div>" * 20_000 + "deep" + "</p>" * 20_000 + "</article>", "deep"),
+    7: (
+        '<body><div id="wrapper"><div class="row"><nav>menu</nav><article><div class="inner"><div><p>Real</p><ul><li>One</li></ul></div></div></article></div></div>'
+        '<div class="cookie-banner"><div><div><p>Accept</p></div></div></div></body>',
+        "Real\n\nOne",
+    ),
     5: ("<nav>menu</nav><p>Plain text</p><p", "Plain text"),
 }
 
