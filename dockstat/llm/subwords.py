@@ -12,10 +12,11 @@ texts have no pieces and decode to an empty text; repeated rows get equal result
 columns are ignored.
 """
 
+import heapq
 import os
 import re
-from collections.abc import Iterator
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from dockstat.llm import text_blocks
 _BLANK = "▁"
 _CHUNK = re.compile(f"{_BLANK}*[^{_BLANK}]+|{_BLANK}+")
 _REMEMBERED = 1 << 19
+_LONG = 200
 _DECODED_ROWS = 256
 _NONE = np.iinfo(np.int32).max
 
@@ -54,7 +56,9 @@ class Pieces:
         self._hashes, self._ranks = hashes[order], order.astype(np.int32)
         self._marked = np.zeros(1 << 20, dtype=bool)  # most substrings are no pieces, which this tells at once
         self._marked[hashes >> np.uint64(44)] = True
+        self.rank_of = {self.texts[i]: rank for rank, i in enumerate(plain)}
         self.by_rank = np.array(plain, np.int32)
+        self.by_byte = np.array([self.bytes.get(byte, model.unk_id()) for byte in range(256)], np.int32)
         self.longest = int(np.diff(ends).max())
 
     def ranks(self, hashes: np.ndarray) -> np.ndarray:
@@ -67,20 +71,49 @@ class Pieces:
         return out
 
 
-def encode_chunks(chunks: list[str], pieces: Pieces) -> list[list[int]]:
+class Encoded(NamedTuple):
+    """Piece ids of many chunks, one after the other."""
+
+    ids: np.ndarray
+    starts: np.ndarray  # by chunk
+    sizes: np.ndarray
+
+    def followed_by(self, other: "Encoded") -> "Encoded":
+        starts = np.append(self.starts, other.starts + len(self.ids))
+        return Encoded(np.append(self.ids, other.ids), starts, np.append(self.sizes, other.sizes))
+
+    def of(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the chunks with these numbers, joined, and where each chunk's ids end."""
+        sizes = self.sizes[chunks]
+        ends = np.cumsum(np.append(0, sizes))
+        return self.ids[np.arange(ends[-1]) + np.repeat(self.starts[chunks] - ends[:-1], sizes)], ends
+
+
+_NOTHING = Encoded(np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64))
+
+
+def encode_chunks(chunks: list[str], pieces: Pieces) -> Encoded:
     """The piece ids of each chunk; chunks of one length are folded side by side."""
-    out: list[list[int]] = [[]] * len(chunks)
-    lengths = np.array([len(chunk) for chunk in chunks])
-    for length in np.unique(lengths):
-        members = np.flatnonzero(lengths == length)
-        for part in np.array_split(members, -(-len(members) * int(length) // (1 << 18))):
-            codes = np.frombuffer("".join([chunks[i] for i in part]).encode("utf-32-le"), np.uint32).reshape(len(part), length)
-            for i, ids in zip(part, _fold(codes, pieces)):
-                out[i] = ids
-    return out
-
-
-def _fold(codes: np.ndarray, pieces: Pieces) -> Iterator[list[int]]:
+    if not chunks:
+        return _NOTHING
+    lengths = np.fromiter(map(len, chunks), np.int64, len(chunks))
+    order = np.argsort(lengths, kind="stable")
+    codes = np.frombuffer("".join([chunks[i] for i in order.tolist()]).encode("utf-32-le"), np.uint32)
+    folded, at = [], 0
+    for length, members in zip(*np.unique(lengths, return_counts=True)):
+        part = codes[at : at + members * length].reshape(members, length)
+        at += members * length
+        if length > _LONG:
+            folded += [_fold_long(row.tobytes().decode("utf-32-le"), pieces) for row in part]
+        else:
+            folded += [_fold(rows, pieces) for rows in np.array_split(part, -(-part.size // (1 << 18)))]
+    ids, sizes = map(np.concatenate, zip(*folded))
+    place = np.argsort(order)
+    return Encoded(ids, (np.cumsum(sizes) - sizes)[place], sizes[place])
+
+
+def _fold(codes: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """The piece ids of chunks of one length, joined, and each chunk's number of them."""
     count, length = codes.shape
     rolling = text_blocks.RollingHash(text_blocks.mix(codes.ravel().astype(np.uint64) + np.uint64(1)))
     widest = min(length, pieces.longest)
@@ -104,15 +137,39 @@ def _fold(codes: np.ndarray, pieces: Pieces) -> Iterator[list[int]]:
         ends[live, best] = over_two[np.arange(len(live)), best]
     row, start = np.nonzero(alive)
     rank = edges[row, start, np.minimum(ends[row, start] - start, widest)]
-    ids = np.where(rank < _NONE, pieces.by_rank[np.minimum(rank, len(pieces.by_rank) - 1)], -1).tolist()
-    cuts = np.searchsorted(row, np.arange(count + 1)).tolist()
-    unknown = set(row[rank == _NONE].tolist())
-    for i, (low, high) in enumerate(zip(cuts, cuts[1:])):
-        if i in unknown:
-            places = zip(ids[low:high], start[low:high])
-            yield [x for piece, at in places for x in ([piece] if piece >= 0 else [pieces.bytes[b] for b in chr(codes[i, at]).encode()])]
-        else:
-            yield ids[low:high]
+    ids = pieces.by_rank[np.minimum(rank, len(pieces.by_rank) - 1)]
+    unknown = rank == _NONE
+    if unknown.any():
+        symbols = codes[row[unknown], start[unknown]]
+        times = np.ones(len(ids), np.int64)
+        times[unknown] = 1 + sum((symbols >= least).astype(np.int64) for least in (0x80, 0x800, 0x10000))  # bytes in UTF-8
+        ids, row, unknown = (np.repeat(x, times) for x in (ids, row, unknown))
+        ids[unknown] = pieces.by_byte[np.frombuffer(symbols.tobytes().decode("utf-32-le").encode(), np.uint8)]
+    return ids, np.bincount(row, minlength=count)
+
+
+def _fold_long(chunk: str, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """As ``_fold``, for one chunk: the best edge comes from a heap, so the time hardly grows
+    faster than the length."""
+    size, rank_of = len(chunk), pieces.rank_of
+    ends, before = list(range(1, size + 1)), list(range(-1, size - 1))  # of the symbol at each place; 0 once it is part of another
+    heap = [(rank_of[chunk[i : i + 2]], i, i + 2) for i in range(size - 1) if chunk[i : i + 2] in rank_of]
+    heapq.heapify(heap)
+    while heap:
+        _, start, end = heapq.heappop(heap)
+        middle = ends[start]
+        if not 0 < middle < size or ends[middle] != end:
+            continue
+        ends[start], ends[middle] = end, 0
+        if end < size:
+            before[end] = start
+        for low, high in ((before[start], end), (start, ends[end] if end < size else 0)):
+            if low >= 0 and chunk[low:high] in rank_of:
+                heapq.heappush(heap, (rank_of[chunk[low:high]], low, high))
+    ids = []
+    for symbol in (chunk[at:end] for at, end in enumerate(ends) if end):
+        ids += [pieces.by_rank[rank_of[symbol]]] if symbol in rank_of else pieces.by_byte[list(symbol.encode())].tolist()
+    return np.array(ids, np.int32), np.array([len(ids)])
 
 
 def encode(documents: DataFrame, model_file: str | None = None) -> DataFrame:
@@ -122,19 +179,20 @@ def encode(documents: DataFrame, model_file: str | None = None) -> DataFrame:
 
 
 def _encoded(batches, pieces):
-    known: dict[str, list[int]] = {}
+    numbers: dict[str, int] = {}
+    known = _NOTHING
     for block in text_blocks.blocks(batches):
         data = block.data.tobytes()
         texts = [data[a:b].decode() for a, b in zip(block.ends, block.ends[1:])]
         chunks = [_CHUNK.findall(_BLANK + text.replace(" ", _BLANK)) if text else [] for text in texts]
-        if len(known) > _REMEMBERED:
-            known = {}
-        new = list({chunk for one in chunks for chunk in one if chunk not in known})
-        known.update(zip(new, encode_chunks(new, pieces)))
-        ids = [known[chunk] for one in chunks for chunk in one]
-        ends = np.cumsum([0, *map(len, ids)])[np.cumsum([0, *map(len, chunks)])]
-        lists = pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(np.fromiter(chain.from_iterable(ids), np.int32)))
-        yield pa.RecordBatch.from_arrays([pa.array(block.ids), lists], ["doc_id", "pieces"])
+        if len(numbers) > _REMEMBERED:
+            numbers, known = {}, _NOTHING
+        new = list(set(chain.from_iterable(chunks)).difference(numbers))
+        numbers.update(zip(new, range(len(numbers), len(numbers) + len(new))))
+        known = known.followed_by(encode_chunks(new, pieces))
+        ids, ends = known.of(np.fromiter(map(numbers.__getitem__, chain.from_iterable(chunks)), np.int64))
+        ends = ends[np.cumsum([0, *map(len, chunks)])]
+        yield pa.RecordBatch.from_arrays([pa.array(block.ids), pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(ids))], ["doc_id", "pieces"])
 
 
 def decode(encoded: DataFrame, model_file: str | None = None) -> DataFrame:
