@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockstat import schemas, workspace
-from dockstat.operators import checks, counts, deliveries, profiles, reports, trips, versions
+from dockstat.operators import checks, counts, deliveries, profiles, reports, trips, usage, versions
 from dockstat.plans import delivered, history, incremental, stages
 from dockstat.sources import logs, raw_lines, tables
 from dockstat.streaming import trip_line_profile
@@ -452,3 +452,20 @@ def rider_kind_weekday_profile(spark: SparkSession, tables_dir: str) -> DataFram
     riders = trips.trips_from_records(delivered.current_records(spark, tables_dir), ["rider_kind"])
     summary = delivered.stored(trips.daily_station_summary(riders, ["rider_kind"]))
     return profiles.station_weekday_profile(summary, delivered.divisors_of(summary), ["rider_kind"])
+
+
+def dock_balance_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Use of each dock of each station, to spot broken docks."""
+    docked = trips.trips_from_records(delivered.current_records(spark, tables_dir), ["unplug_dock", "plug_dock"])
+    return usage.dock_balance_by_station(docked, tables.stations(spark, tables_dir))
+
+
+def route_weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The origin-destination table behind the station profile."""
+    routes = delivered.stored(usage.route_counts(delivered.current_trips(spark, tables_dir)))
+    return usage.route_weekday_profile(routes, delivered.divisors_of(routes))
+
+
+def trip_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    timed = trips.trips_from_records(delivered.current_records(spark, tables_dir), ["travel_secs"])
+    return usage.trip_duration_quantiles(timed)
