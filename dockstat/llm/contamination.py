@@ -3,8 +3,9 @@
 Texts are lower-case words; a shingle is five of them. For each item the documents' windows
 of the item's size are compared with it:
 
-1. A window as similar as 0.8 shares shingles with its item. So only windows that one shared
-   shingle lines up with an item are looked at; all others have similarity 0 to it.
+1. A window as similar as 0.8 has 8 of 9 shingles in common with its item, in any order. So
+   windows are counted at every place, and those with fewer shingles that any item of their
+   size holds are left out: they can't be similar enough.
 2. Each window and item gets a 128-bit SimHash. Fingerprints are cut into 16 blocks of 8
    bits. Two that differ in at most 31 bits differ in at most one bit of some block, so an
    equi-join on the blocks, with each item's one-bit neighbours, finds every such pair.
@@ -13,7 +14,7 @@ of the item's size are compared with it:
 
 Everything runs in built-in SQL functions. Defined results: null and empty texts and items
 below five words never match; an item that repeats in a document is reported once, at its
-best place; repeated rows give the same pairs once; other columns are ignored.
+best place, among equals where most shingles stand as in the item; repeated rows give the same pairs once; other columns are ignored.
 """
 
 from collections.abc import Callable
@@ -75,16 +76,33 @@ def _printed_blocks(shingles: Column) -> Column:
 def find_contamination(documents: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id``, ``item_id``, ``first_word``, ``similarity`` for each item a document holds."""
     items = _hashed(benchmark, "item_id").distinct().withColumn("size", F.size("shingles"))
-    places = items.select("size", F.posexplode("shingles").alias("item_place", "shingle")).distinct()
-    if places.count() <= _BROADCAST_ROWS:
-        places = F.broadcast(places)
-    windows = (
+    known = items.select("size", F.explode("shingles").alias("shingle")).distinct()
+    if known.count() <= _BROADCAST_ROWS:
+        known = F.broadcast(known)
+    length = F.size("shingles")
+    hits = (
         _hashed(documents, "doc_id")
-        .select("doc_id", "shingles", F.posexplode("shingles").alias("place", "shingle"))
-        .join(places, "shingle")
-        .withColumn("first", F.greatest(F.lit(0), F.least(F.col("place") - F.col("item_place"), F.size("shingles") - F.col("size"))))
+        .select("doc_id", length.alias("length"), F.posexplode("shingles").alias("place", "shingle"))
+        .join(known, "shingle")
+        .select("doc_id", "length", "size", "place")
+        .distinct()
+    )
+    last = F.greatest(F.lit(0), F.least(F.col("place"), F.col("length") - F.col("size")))
+    needed = similarity / (1 + similarity) * (F.col("size") + F.least("size", "length")) - 1e-6
+    starts = (
+        hits.select("doc_id", "length", "size", F.explode(F.sequence(F.greatest(F.lit(0), F.col("place") - F.col("size") + 1), last)).alias("first"))
+        .groupBy("doc_id", "length", "size", "first")
+        .count()
+        .where(F.col("count") >= needed)
+        .select("doc_id", "length", "size", "first")
+    )
+    held = documents.join(starts.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_semi")
+    windows = (
+        _hashed(held, "doc_id")
+        .withColumn("length", length)
+        .join(starts, ["doc_id", "length"])
         .select("doc_id", "size", "first", F.slice("shingles", F.col("first") + 1, F.col("size")).alias("window"))
-        .dropDuplicates(["doc_id", "size", "first"])
+        .distinct()
     )
 
     one_off = F.array(*(F.lit(flip).cast("long") for flip in (0, *(1 << bit for bit in range(8)))))
@@ -105,6 +123,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, similarity: f
         F.lit(0),
         lambda sum_, h: sum_ + F.least(F.size(F.filter("shingles", lambda x: x == h)), F.size(F.filter("window", lambda x: x == h))),
     )
-    found = near.select("doc_id", "item_id", "first", (common / (F.size("shingles") + F.size("window") - common)).alias("similarity"))
-    best = found.where(F.col("similarity") >= similarity).groupBy("doc_id", "item_id").agg(F.max(F.struct("similarity", -F.col("first"))).alias("best"))
-    return best.select("doc_id", "item_id", (-F.col("best")["col2"]).alias("first_word"), "best.similarity")
+    in_place = F.size(F.filter(F.zip_with("shingles", "window", lambda x, y: x == y), lambda same: same)).alias("in_place")
+    alike = (common / (F.size("shingles") + F.size("window") - common)).alias("similarity")
+    found = near.select("doc_id", "item_id", alike, in_place, (-F.col("first")).alias("back")).where(F.col("similarity") >= similarity)
+    best = found.groupBy("doc_id", "item_id").agg(F.max(F.struct("similarity", "in_place", "back")).alias("best"))
+    return best.select("doc_id", "item_id", (-F.col("best.back")).alias("first_word"), "best.similarity")
