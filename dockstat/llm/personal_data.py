@@ -3,7 +3,7 @@
 E-mail and IP addresses, card and phone numbers in their usual form are found by pattern.
 Other spellings ("ana [at] mail [dot] org", "(213) 555-0187", "10 . 0 . 0 . 7") are found by
 the model: text around digits and address words is cut into tokens, every run of up to
-``LONGEST`` tokens is a candidate segment, and features of the whole span (number of digits,
+``LONGEST`` tokens and every whole address of any length is a candidate segment, and features of the whole span (number of digits,
 check digit, separators, the word before it) score it for each type. One dynamic program
 chooses boundaries and types together. Spans found by pattern always stay; the model's are
 added where they touch none.
@@ -31,10 +31,13 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")  # tries each run of digi
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TRIGGER = re.compile(r"[0-9]|@|[(\[](?:at|dot|arroba|punto|punkt|point)[)\]]", re.I)
-_TOKEN = re.compile(r"[0-9]+|[^\W\d_]+|[^\w\s]|_")
+_TOKEN = re.compile(r"[(\[]\s*(?:at|dot|arroba|punto|punkt|point)\s*[)\]]|[0-9]+|[^\W\d_]+|[^\w\s]|_", re.I)
 _REACH = 24
 _AT = re.compile(r"\s*(?:@|[(\[]\s*(?:at|arroba)\s*[)\]])\s*", re.I)
 _DOT = re.compile(r"\s*(?:\.|[(\[]\s*(?:dot|punto|punkt|point)\s*[)\]])\s*", re.I)
+_PART = r"(?:\.|\s*[(\[]\s*(?:dot|punto|punkt|point)\s*[)\]]\s*)[\w-]+"
+_MORE = re.compile(_PART, re.I)
+_PARTS = re.compile(rf"[\w-]+(?:{_PART})+", re.I)
 _ADDRESS = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,}")
 _CUES = {"phone": "tel telefon telephone phone call mobile fax tél", "card": "card visa credit karte carte tarjeta", "ip": "ip host server address", "email": "mail email contact write"}
 _CUE_OF = {word: kind for kind, words in _CUES.items() for word in words.split()}
@@ -89,7 +92,8 @@ def _span_features(text: str, start: int, end: int) -> list[str]:
         names += ["ends in a mark"] * (not span[-1].isdigit()) + ["starts with a mark"] * (span[0] not in "+(0123456789")
     before = re.findall(r"[^\W\d_]+", text[max(0, start - 20) : start])
     names += [f"cue {_CUE_OF[before[-1].lower()]}"] if before and before[-1].lower() in _CUE_OF else []
-    joined = (start and (text[start - 1].isalnum() or text[start - 1] in "+-/.,@")) or (end < len(text) and (text[end].isalnum() or text[end : end + 2].strip(" \n")[:1] in ("-", "/", "@")))
+    joined = names[0] == "address" and (text[start - 1 : start] == "_" or _MORE.match(text, end))
+    joined = joined or (start and (text[start - 1].isalnum() or text[start - 1] in "+-/.,@")) or (end < len(text) and (text[end].isalnum() or text[end : end + 2].strip(" \n")[:1] in ("-", "/", "@")))
     return [*names, "any", "part of more"] if joined else [*names, "any"]
 
 
@@ -102,9 +106,30 @@ def _segments(text: str, low: int, high: int):
         for j in range(i + 1, min(len(tokens), i + LONGEST) + 1) if useful[i] else ():
             if names := _span_features(text, start, tokens[j - 1][1]):
                 out.append((i, j, names))
+    firsts, ends = {a: i for i, (a, _) in enumerate(tokens)}, {b: j for j, (_, b) in enumerate(tokens, 1)}
+    for start, end in _whole_addresses(text, low, high):
+        i, j = firsts.get(start), ends.get(end)
+        if i is not None and j is not None and (j - i > LONGEST or not useful[i]) and (names := _span_features(text, start, end)):
+            out.append((i, j, names))
     return tokens, out
 
 
+def _whole_addresses(text: str, low: int, high: int):
+    """Start and end of each address between two offsets, however many parts it has."""
+    last = low
+    for at in _AT.finditer(text, low, high):
+        start = at.start()
+        while start > last and _in_name(text[start - 1]):
+            start -= 1
+        last = at.end()
+        if start < at.start() and (domain := _PARTS.match(text, last, high)):
+            yield start, domain.end()
+
+
+def _in_name(char: str) -> bool:
+    return char.isalnum() or char in "._+-"
+
+
 def examples(count: int = 240, seed: int = 3) -> list[tuple[str, list[tuple[int, int, str]]]]:
     """Made-up sentences with the places of the personal data in them."""
     draw = np.random.default_rng(seed)
@@ -119,6 +144,8 @@ def examples(count: int = 240, seed: int = 3) -> list[tuple[str, list[tuple[int,
     forms = [
         ("email", lambda: f"ana{number(2)}{at()}mail{dot()}example{dot()}org"),
         ("email", lambda: f"jo.lee{at()}site{dot()}net"),
+        ("email", lambda: f"maria.lopez{at()}mail{dot()}example{dot()}org"),
+        ("email", lambda: f"jo.lee{at()}site{dot()}co{dot()}uk"),
         ("ip", lambda: str(draw.choice([".", " . ", "[.]"][:2])).join(str(x) for x in draw.integers(1, 256, 4))),
         ("card", card),
         ("phone", lambda: f"({number(3)}) {number(3)}-{number(4)}"),
@@ -183,11 +210,19 @@ def by_model(text: str, weights: dict[str, np.ndarray]) -> list[tuple[int, int,
             stretches[-1][1] = high
         else:
             stretches.append([low, high])
+    whole: list[list[int]] = []
     for low, high in stretches:
-        while low and text[low - 1].isalnum():
+        last = whole[-1][1] if whole else 0
+        high = max(high, last)
+        while low > last and _in_name(text[low - 1]):
             low -= 1
-        while high < len(text) and text[high].isalnum():
+        while high < len(text) and _in_name(text[high]):
             high += 1
+        if whole and low <= last:
+            whole[-1][1] = high
+        else:
+            whole.append([low, high])
+    for low, high in whole:
         tokens, candidates = _segments(text, low, high)
         ending: dict[int, list] = {}
         for i, j, names in candidates:
