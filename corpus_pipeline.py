@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from dockstat import workspace
 from dockstat.llm import contamination, language, near_duplicates, personal_data, subwords
 
-#: Documents whose best language has a lower mean probability are rejected.
-LEAST_LANGUAGE_SCORE = 0.4
+#: Documents whose words belong to any learned language with a lower mean probability are
+#: rejected. Texts in several languages stay above it, however their words are shared out.
+LEAST_CERTAINTY = 0.5
 
 
 def _keep(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
@@ -25,7 +26,7 @@ def _keep(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no known language and set ``lang`` to the one found."""
     found = language.predict_language(docs, language.fit(docs))
-    clear = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    clear = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("certainty") >= LEAST_CERTAINTY))
     found = clear.select("doc_id", "lang_pred").dropDuplicates(["doc_id"]).hint("shuffle_hash")
     return docs.join(found, "doc_id").withColumn("lang", F.col("lang_pred")).select(docs.columns)
 

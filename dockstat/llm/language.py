@@ -180,10 +180,11 @@ def _descend(block, words, truth, languages, rounds) -> Model:
 
 
 def predict_language(documents: DataFrame, model: Model) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score``, the mean probability of that language."""
+    """``doc_id``, ``lang_pred``, ``score``, the mean probability of that language, and ``certainty``,
+    the mean over the words of each one's likeliest language, whichever it is."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
     return documents.select("doc_id", "text").mapInArrow(
-        lambda batches: _predicted(batches, shared.value), "doc_id long, lang_pred string, score double"
+        lambda batches: _predicted(batches, shared.value), "doc_id long, lang_pred string, score double, certainty double"
     )
 
 
@@ -191,12 +192,14 @@ def _predicted(batches, model):
     for block in text_blocks.blocks(batches):
         data = block.data.tobytes()
         known = np.array([bool(_LETTER.search(data[a:b].decode())) for a, b in zip(block.ends, block.ends[1:])]) & bool(model.languages)
-        best, score = np.zeros(len(known), np.int64), np.zeros(len(known))
+        best, score, certainty = np.zeros(len(known), np.int64), np.zeros(len(known)), np.zeros(len(known))
         words = text_blocks.words_of(block)
         full = np.flatnonzero(known & (np.diff(words.docs) > 0))
         if len(full):
             found = marginals(_emissions(block, words, model.weights), model.transitions, words.docs)
             means = np.add.reduceat(found, words.docs[:-1][full], axis=0) / np.diff(words.docs)[full][:, None]
             best[full], score[full] = means.argmax(axis=1), np.clip(means.max(axis=1), 0, 1)
+            certainty[full] = np.add.reduceat(found.max(axis=1), words.docs[:-1][full]) / np.diff(words.docs)[full]
         names = [model.languages[k] if is_known else UNKNOWN for k, is_known in zip(best, known)]
-        yield pa.RecordBatch.from_arrays([pa.array(block.ids), pa.array(names, pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])
+        columns = [pa.array(block.ids), pa.array(names, pa.string()), pa.array(score), pa.array(certainty)]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score", "certainty"])

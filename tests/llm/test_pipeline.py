@@ -6,6 +6,17 @@ import corpus_pipeline
 from pyspark.sql import functions as F
 
 
+def test_clear_texts_in_several_languages_are_kept(spark, data_root):
+    tables_dir = os.path.join(data_root, "sf0.01")
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    parts = {lang: " ".join(docs.where(F.col("lang") == lang).orderBy("doc_id").first().text.split()[:80]) for lang in ("en", "fr", "de")}
+    made_up = {-1: " ".join(parts.values()), -2: "αβγ δεζη θικ λμν ξοπρ στυ φχψω " * 20}
+    for i, text in made_up.items():
+        docs = docs.union(docs.limit(1).withColumn("doc_id", F.lit(i).cast("long")).withColumn("text", F.lit(text)).withColumn("lang", F.lit(None).cast("string")))
+    kept = corpus_pipeline.identify_language(spark, docs, tables_dir)
+    assert [row.doc_id for row in kept.where("doc_id < 0").collect()] == [-1]
+
+
 def test_stages_keep_the_columns_and_their_decisions_take_effect(spark, data_root):
     tables_dir = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
