@@ -6,8 +6,8 @@ languages of neighbouring words are learned together. Forward-backward gives eac
 distribution, also where a text switches languages; a document has the language with the
 largest mean.
 
-The model is fitted on at most ``PER_LANGUAGE`` labelled documents for each language, spliced into
-sequences of which half switch languages. Prediction reads whole texts and nothing else.
+The model is fitted on at most ``PER_LANGUAGE`` different labelled texts for each language, of long
+ones on a random stretch, spliced into sequences of which half switch languages. Prediction reads whole texts and nothing else.
 
 Defined results: ``und`` with score 0 where a text is null, empty or has no letter, or where
 nothing was labelled. Repeated rows get equal results; other columns are ignored.
@@ -123,9 +123,12 @@ def marginals(scores: np.ndarray, transitions: np.ndarray, firsts: np.ndarray) -
 
 def fit(labelled: DataFrame, rounds: int = 12) -> Model:
     """Learn from ``text`` and ``lang``; rows without either, or without letters, are left out."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    usable = labelled.select("text", "lang").where(F.length("text").between(1, _LONGEST_SAMPLE) & F.col("lang").isNotNull())
-    sample = usable.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= PER_LANGUAGE).orderBy("lang", "turn").collect()
+    usable = labelled.where((F.length("text") > 0) & F.col("lang").isNotNull()).select("lang", "text", F.xxhash64("text").alias("hash"))
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    chosen = usable.select("lang", "hash").distinct().withColumn("turn", turn).where(F.col("turn") <= PER_LANGUAGE)
+    first = F.pmod("hash", F.greatest(F.lit(1), F.length("text") - _LONGEST_SAMPLE + 1)).cast("int") + 1
+    stretches = usable.join(F.broadcast(chosen), ["lang", "hash"]).select("lang", "turn", F.substr("text", first, F.lit(_LONGEST_SAMPLE)).alias("text"))
+    sample = stretches.groupBy("lang", "turn").agg(F.min("text").alias("text")).orderBy("lang", "turn").collect()
     return train([(row.text, row.lang) for row in sample], rounds)
 
 
