@@ -83,6 +83,6 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's number of subword pieces and a digest of what they decode to."""
+    """Each document's subword pieces, their number and a digest of what they decode to."""
     decoded = subwords.decode(subwords.encode(_table(spark, tables_dir, "documents")))
-    return decoded.select("doc_id", "n_pieces", F.sha2("text", 256).alias("decoded_sha256"))
+    return decoded.select("doc_id", "pieces", "n_pieces", F.sha2("text", 256).alias("decoded_sha256"))

@@ -196,9 +196,9 @@ def _encoded(batches, pieces):
 
 
 def decode(encoded: DataFrame, model_file: str | None = None) -> DataFrame:
-    """``doc_id``, ``text`` and ``n_pieces`` from lists of piece ids."""
+    """``doc_id``, ``text``, ``n_pieces`` and the ``pieces`` themselves from lists of piece ids."""
     shared = encoded.sparkSession.sparkContext.broadcast(Pieces(model_file or default_model()))
-    return encoded.select("doc_id", "pieces").mapInArrow(lambda batches: _decoded(batches, shared.value), "doc_id long, text string, n_pieces long")
+    return encoded.select("doc_id", "pieces").mapInArrow(lambda batches: _decoded(batches, shared.value), "doc_id long, text string, n_pieces long, pieces array<int>")
 
 
 def _decoded(batches, pieces):
@@ -217,6 +217,6 @@ def _decoded(batches, pieces):
             cuts = ends[np.cumsum(np.append(0, counts))].tolist()
             texts = [data[a + 1 : b] for a, b in zip(cuts, cuts[1:])]  # without the blank that encoding puts first
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(counts.astype(np.int64))],
-                ["doc_id", "text", "n_pieces"],
+                [part.column(0), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(counts.astype(np.int64)), part.column(1)],
+                ["doc_id", "text", "n_pieces", "pieces"],
             )

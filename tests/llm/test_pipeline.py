@@ -5,6 +5,8 @@ import os
 import corpus_pipeline
 from pyspark.sql import functions as F
 
+from dockstat.llm import queries, subwords
+
 
 def test_clear_texts_in_several_languages_are_kept(spark, data_root):
     tables_dir = os.path.join(data_root, "sf0.01")
@@ -17,6 +19,13 @@ def test_clear_texts_in_several_languages_are_kept(spark, data_root):
     assert [row.doc_id for row in kept.where("doc_id < 0").collect()] == [-1]
 
 
+def test_encoded_documents_hold_their_pieces(spark, data_root):
+    tables_dir = os.path.join(data_root, "sf0.001")
+    encoded = subwords.encode(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    got = queries.encoded_documents(spark, tables_dir)
+    assert {row.doc_id: row.pieces for row in got.collect()} == {row.doc_id: row.pieces for row in encoded.collect()}
+
+
 def test_stages_keep_the_columns_and_their_decisions_take_effect(spark, data_root):
     tables_dir = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
