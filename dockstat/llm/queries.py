@@ -13,6 +13,7 @@ from dockstat.llm import (
     repeated_bytes,
     repeated_passages,
     subwords,
+    text_quality,
     vector_search,
 )
 
@@ -86,3 +87,11 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's subword pieces, their number and a digest of what they decode to."""
     decoded = subwords.decode(subwords.encode(_table(spark, tables_dir, "documents")))
     return decoded.select("doc_id", "pieces", "n_pieces", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each text's chance of being a good one, learned from the labels of two thirds of the documents."""
+    documents, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    scored = text_quality.score_quality(documents, text_quality.fit(documents, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
