@@ -39,8 +39,12 @@ def fit(documents: DataFrame, labels: DataFrame) -> Model:
     """Learn from ``text`` of the documents and the ``quality`` that ``labels`` give them by ``doc_id``."""
     labels = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
     shares = dict(labels.groupBy("quality").count().collect())
-    turn = F.row_number().over(Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = labels.select("doc_id", "quality").distinct().withColumn("turn", turn).where(F.col("turn") <= PER_LABEL)
+    # Twice as many rows as needed are drawn by their hash, so that few have to be put in order.
+    drawn = [min(1.0, 2 * PER_LABEL / max(1, shares.get(label, 0))) * 2**63 for label in (0, 1)]
+    draw = F.xxhash64("doc_id")
+    some = labels.where(F.abs(draw.cast("double")) <= F.when(F.col("quality") == 0, drawn[0]).otherwise(drawn[1]))
+    turn = F.row_number().over(Window.partitionBy("quality").orderBy(draw, "doc_id"))
+    chosen = some.select("doc_id", "quality").distinct().withColumn("turn", turn).where(F.col("turn") <= PER_LABEL)
     usable = documents.where(F.length("text") > 0).select("doc_id", "text")
     first = F.pmod(F.xxhash64("text"), F.greatest(F.lit(1), F.length("text") - _LONGEST_SAMPLE + 1)).cast("int") + 1
     texts = usable.join(F.broadcast(chosen), "doc_id").select("quality", F.substr("text", first, F.lit(_LONGEST_SAMPLE)).alias("text"))
