@@ -12,6 +12,7 @@ the lineage of everything after it starts at a small table.
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,12 +93,13 @@ def ingest_trip_files(spark: SparkSession, lines: DataFrame, log_dir: str, run_d
     return _stacked_counts(summary)
 
 
-def store_parsed_lines(lines: DataFrame, out_dir: str) -> DataFrame:
+def store_parsed_lines(lines: DataFrame, out_dir: str, places: Sequence[str] = ()) -> DataFrame:
     """Typed trips of the batch files' valid lines. Trips and rejected lines are written in one
-    pass, as two partitions; only rejected lines keep their text."""
+    pass, as two partitions, with the columns ``places``; only rejected lines keep their text."""
     parsed = raw_lines.classify_lines(raw_lines.batch_lines(lines)).withColumn("rejected", F.col("reason").isNotNull())
-    kept = parsed.withColumn("value", F.when(F.col("rejected"), F.col("value")))
-    kept.write.partitionBy("rejected").parquet(f"{out_dir}/lines")
+    text = F.when(F.col("rejected"), F.col("value")).alias("value")
+    kept = parsed.select("file_name", "line_no", text, *places, "start_text", "trip_date", "weekday", "origin_id", "destination_id", "reason", "rejected")
+    kept.write.mode("overwrite").partitionBy("rejected").parquet(f"{out_dir}/lines")
     stored = lines.sparkSession.read.parquet(f"{out_dir}/lines").where(~F.col("rejected"))
     return stored.select("file_name", "line_no", "start_text", "trip_date", "weekday", "origin_id", "destination_id")
 
@@ -180,9 +182,12 @@ def raw_files_weekday_profile(spark: SparkSession, lines: DataFrame, out_dir: st
     Writes the departures, arrivals and total profiles under ``out_dir`` and
     returns the profile with ``total_trips``.
     """
-    summary = write_summary(
-        trips.daily_station_summary(raw_lines.trips_from_lines(lines)), f"{out_dir}/summary"
-    )
+    return profile_of_trips(spark, raw_lines.trips_from_lines(lines), out_dir)
+
+
+def profile_of_trips(spark: SparkSession, typed_trips: DataFrame, out_dir: str) -> DataFrame:
+    """The weekday profile of typed trips, written as whole and as one table for each mean."""
+    summary = write_summary(trips.daily_station_summary(typed_trips), f"{out_dir}/summary")
     profile = profile_with_total(summary)
     profile.write.mode("overwrite").parquet(f"{out_dir}/profile")
     stored = spark.read.parquet(f"{out_dir}/profile")
@@ -200,13 +205,15 @@ def raw_files_weekday_profile(spark: SparkSession, lines: DataFrame, out_dir: st
 def landing_folder_profile(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """The whole batch job on a folder of JSON Lines files.
 
-    Writes the profiles as :func:`raw_files_weekday_profile` does and the rejected lines,
-    with file name, line number and reason, to ``out_dir/quarantine``."""
+    The text is read and parsed once, into ``out_dir/lines``. Writes the profiles as
+    :func:`raw_files_weekday_profile` does and the rejected lines, with file name, line number
+    and reason, to ``out_dir/quarantine``."""
     scanned = raw_lines.scan_landing_folder(spark, folder)
-    classified = raw_lines.classify_lines(raw_lines.batch_lines(scanned))
-    rejected = raw_lines.number_lines(classified.where(F.col("reason").isNotNull()), scanned)
+    typed_trips = store_parsed_lines(scanned, out_dir, ["_path", "_split", "_pos"])
+    stored = spark.read.parquet(f"{out_dir}/lines")
+    rejected = raw_lines.number_lines(stored.where("rejected = true"), stored)
     rejected.select("file_name", "line_no", "value", "reason").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return raw_files_weekday_profile(spark, scanned, out_dir)
+    return profile_of_trips(spark, raw_lines.as_batch_trips(typed_trips), out_dir)
 
 
 def refresh_means_with_new_files(

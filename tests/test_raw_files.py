@@ -71,6 +71,28 @@ def test_landing_folder_selects_top_level_json_files(spark, seven_trip_folder):
     assert got == [("a.json", i) for i in range(1, 6)] + [("b.json", i) for i in range(1, 4)]
 
 
+def test_subfolders_are_neither_partitions_nor_batches(spark, seven_trip_folder, tmp_path_factory):
+    for name in ("year=2023/b.json", "old.json/c.json", "_kept/d.json"):
+        write(seven_trip_folder, name, VALID_TRIP)
+    for folder in (seven_trip_folder, f"{seven_trip_folder}/"):
+        lines = raw_lines.read_landing_folder(spark, folder)
+        assert {(row.file_name, row["count"]) for row in lines.groupBy("file_name").count().collect()} == {("a.json", 5), ("b.json", 3)}
+    profile = stages.landing_folder_profile(spark, seven_trip_folder, str(tmp_path_factory.mktemp("out")))
+    assert {row.total_trips for row in profile.collect()} == {7}
+
+
+@pytest.mark.parametrize("name", ["_b.json", ".c.json"])
+def test_batch_files_that_spark_would_skip_fail_the_job(spark, scratch, name):
+    write(scratch, "a.json", VALID_TRIP)
+    write(scratch, name, VALID_TRIP)
+    with pytest.raises(ValueError, match=name):
+        raw_lines.read_landing_folder(spark, scratch)
+
+
+def test_an_empty_folder_gives_no_lines(spark, scratch):
+    assert raw_lines.read_landing_folder(spark, scratch).isEmpty()
+
+
 def test_seven_trip_counts_and_coverage(spark, seven_trip_folder, scratch):
     lines = raw_lines.read_landing_folder(spark, seven_trip_folder)
     ingested = stages.ingest_trip_files(spark, lines, f"{scratch}/logs", f"{scratch}/run")
