@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockstat import schemas, workspace
-from dockstat.operators import checks, counts, deliveries, profiles, reports, trips, usage, versions
+from dockstat.operators import capacity, checks, counts, deliveries, forecasts, journeys, profiles, reports, trips, usage, versions
 from dockstat.plans import delivered, history, incremental, stages
 from dockstat.sources import logs, raw_lines, tables
 from dockstat.streaming import trip_line_profile
@@ -469,3 +469,27 @@ def route_weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trip_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     timed = trips.trips_from_records(delivered.current_records(spark, tables_dir), ["travel_secs"])
     return usage.trip_duration_quantiles(timed)
+
+
+# What stations and riders need --------------------------------------------------
+
+
+def daily_station_stock_needs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bikes and free docks that each station needs at midnight to last the day."""
+    return capacity.daily_station_stock_needs(trips.timed_trips(delivered.current_records(spark, tables_dir)))
+
+
+def usage_per_dock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical movements per dock, by the docks that each station had on each date."""
+    return capacity.usage_per_dock(delivered.stored_summary(spark, tables_dir), tables.dock_history(spark, tables_dir))
+
+
+def station_departure_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departures of the last four weeks, forecast from the time before them."""
+    return forecasts.station_departure_forecast(delivered.stored_summary(spark, tables_dir))
+
+
+def rider_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where riders go in a day when they change bikes on the way."""
+    timed = trips.timed_trips(delivered.current_records(spark, tables_dir), ["delivery_id", "record_id", "rider_day_code"])
+    return journeys.rider_journeys(timed)

@@ -9,11 +9,14 @@ takes a third of all trips leaves each task as one row per batch and date.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockstat.functions import calendar_day, start_text_from_field, trip_date_from_text, weekday_of
 
+LONGEST_TRIP_SECS = 86_400
+_TIME_OF_DAY = "^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+
 
 def trip_start_dates(current_records: DataFrame) -> DataFrame:
     """Each current row's start text, calendar date, weekday and day label."""
@@ -61,6 +64,50 @@ def trips_from_records(current_records: DataFrame, by: Sequence[str] = (), stric
     )
 
 
+def timed_trips(current_records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Trips with the seconds of their start and end: ``trip_date, origin_id, destination_id,
+    start_at, end_at`` and the columns ``by``.
+
+    The time of day stands in the start text behind the date (hour, minute and second at
+    characters 12, 15 and 18; no second in a text under 18 characters). Seconds count from
+    1970 on the clock the rider saw, without time zones. Trips without a real time of day, or
+    with a duration that is missing, negative or over a day, are left out.
+    """
+    row = F.struct(
+        start_text_from_field(F.col("unplug_hourTime")).alias("_text"),
+        F.col("idunplug_station").alias("origin_id"),
+        F.col("idplug_station").alias("destination_id"),
+        F.col("travel_secs").alias("_secs"),
+        *by,
+    )
+    texts = current_records.where(F.col("travel_secs").between(0, LONGEST_TRIP_SECS)).select(F.inline(F.array(row)))
+    time = F.concat_ws(":", F.substring("_text", 12, 2), F.substring("_text", 15, 2), F.when(F.length("_text") < 18, "00").otherwise(F.substring("_text", 18, 2)))
+    clock = F.struct(trip_date_from_text(F.col("_text")).alias("trip_date"), F.regexp_extract(time, _TIME_OF_DAY, 0).alias("_time"))
+    dated = texts.select("origin_id", "destination_id", "_secs", *by, F.inline(F.array(clock)))
+    hour, minute, second = (F.substring("_time", at, 2).cast("long") for at in (1, 4, 7))
+    start = F.unix_date("trip_date").cast("long") * 86_400 + hour * 3600 + minute * 60 + second
+    return (
+        dated.where(F.col("trip_date").isNotNull() & (F.col("_time") != ""))
+        .withColumn("start_at", start)
+        .select("trip_date", "origin_id", "destination_id", "start_at", (F.col("start_at") + F.col("_secs")).alias("end_at"), *by)
+    )
+
+
+def date_of(moment: Column) -> Column:
+    """The calendar date of a moment in seconds."""
+    return F.date_from_unix_date(F.floor(moment / 86_400).cast("int"))
+
+
+def timed_movements(timed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each timed trip's departure at its start and arrival at its end: ``station_id, moment,
+    departures, arrivals`` and the columns ``by``; ends without a station are left out."""
+    ends = F.array(
+        F.struct(F.col("origin_id").alias("station_id"), F.col("start_at").alias("moment"), F.lit(1).alias("departures"), F.lit(0).alias("arrivals")),
+        F.struct(F.col("destination_id").alias("station_id"), F.col("end_at").alias("moment"), F.lit(0).alias("departures"), F.lit(1).alias("arrivals")),
+    )
+    return timed.select(*by, F.inline(ends)).where(F.col("station_id").isNotNull())
+
+
 def trip_end_events(trips: DataFrame) -> DataFrame:
     """Two rows per trip: its departure at the origin and its arrival at the
     destination, both keyed by the start weekday."""

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockstat.operators import counts
-
-LONGEST_TRIP_SECS = 86_400
+from dockstat.operators.trips import LONGEST_TRIP_SECS
 
 
 def dock_balance_by_station(trips: DataFrame, stations: DataFrame) -> DataFrame:

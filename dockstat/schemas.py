@@ -20,6 +20,14 @@ STATIONS = T.StructType(
     ]
 )
 
+DOCK_HISTORY = T.StructType(
+    [
+        T.StructField("station_id", T.LongType()),
+        T.StructField("valid_from", T.DateType()),
+        T.StructField("docks", T.IntegerType()),
+    ]
+)
+
 TRIP_FILES = T.StructType(
     [
         T.StructField("delivery_id", T.LongType()),
@@ -81,6 +89,7 @@ PROFILE_DOCS = T.StructType(
 
 TABLES = {
     "stations": STATIONS,
+    "dock_history": DOCK_HISTORY,
     "trip_files": TRIP_FILES,
     "trip_records": TRIP_RECORDS,
     "trip_lines": TRIP_LINES,

@@ -21,6 +21,10 @@ def stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "stations")
 
 
+def dock_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "dock_history")
+
+
 def trip_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "trip_files")
 

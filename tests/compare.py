@@ -6,7 +6,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("stations", "trip_files", "trip_records", "trip_lines", "count_logs", "coverage_log", "profile_docs")
+TABLES = ("stations", "dock_history", "trip_files", "trip_records", "trip_lines", "count_logs", "coverage_log", "profile_docs")
 
 
 def duckdb_rows(tables_dir: str, sql: str):
