@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockstat import schemas, workspace
-from dockstat.operators import capacity, checks, counts, deliveries, forecasts, journeys, profiles, reports, trips, usage, versions
-from dockstat.plans import delivered, history, incremental, stages
+from dockstat.operators import capacity, checks, counts, deliveries, forecasts, journeys, levels, profiles, reports, trips, usage, versions
+from dockstat.plans import delivered, history, incremental, riders, stages
 from dockstat.sources import logs, raw_lines, tables
 from dockstat.streaming import trip_line_profile
 
@@ -493,3 +493,14 @@ def rider_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where riders go in a day when they change bikes on the way."""
     timed = trips.timed_trips(delivered.current_records(spark, tables_dir), ["delivery_id", "record_id", "rider_day_code"])
     return journeys.rider_journeys(timed)
+
+
+def monthly_station_riders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different riders of each station and month, estimated from the stored summaries of all files."""
+    run = workspace.run_dir(spark, "monthly_station_riders")
+    return riders.monthly_station_riders(spark, tables.trip_records(spark, tables_dir), tables.trip_files(spark, tables_dir), f"{run}/state")
+
+
+def station_usage_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which a station kept one share of all traffic."""
+    return levels.station_usage_levels(delivered.stored_summary(spark, tables_dir))

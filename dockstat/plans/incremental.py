@@ -16,11 +16,14 @@ logged after, so a run stopped in between redoes the same idempotent overwrite
 when restarted. The means are rebuilt from ``daily_state`` alone.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockstat.operators import counts, profiles, trips
+from dockstat.sources import published
 from dockstat.sources.logs import _read_or_empty
 
 APPLIED = T.StructType(
@@ -68,14 +71,18 @@ def replacing_deliveries(pending: DataFrame, applied: DataFrame) -> DataFrame:
     )
 
 
-def file_state(trip_records: DataFrame, replacing: DataFrame) -> DataFrame:
+def records_of(trip_records: DataFrame, replacing: DataFrame) -> DataFrame:
+    """The rows of the replacing deliveries, with their ``file_name``. The range of their ids is
+    pushed into the scan, so files and row groups of applied deliveries are skipped."""
+    low, high = replacing.agg(F.min("delivery_id"), F.max("delivery_id")).first()
+    return trip_records.where(F.col("delivery_id").between(low, high)).join(replacing, "delivery_id")
+
+
+def daily_state(records: DataFrame, replacing: DataFrame) -> DataFrame:
     """Daily summary rows of the replacing deliveries, plus one empty marker
     row per file so that a delivery without valid trips still clears its
-    file's partition. The range of new delivery ids is pushed into the scan, so files
-    and row groups of applied deliveries are skipped."""
-    low, high = replacing.agg(F.min("delivery_id"), F.max("delivery_id")).first()
-    rows = trip_records.where(F.col("delivery_id").between(low, high)).join(replacing, "delivery_id")
-    summary = trips.daily_station_summary(trips.trips_from_records(rows)).withColumnRenamed("batch_id", "file_name")
+    file's partition."""
+    summary = trips.daily_station_summary(trips.trips_from_records(records)).withColumnRenamed("batch_id", "file_name")
     with_delivery = summary.join(replacing, "file_name")
     markers = replacing.select(
         F.lit(None).cast("date").alias("trip_date"),
@@ -96,9 +103,19 @@ def read_state(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def apply_deliveries(
-    spark: SparkSession, trip_records: DataFrame, trip_files: DataFrame, state_dir: str, max_deliveries=None
+    spark: SparkSession,
+    trip_records: DataFrame,
+    trip_files: DataFrame,
+    state_dir: str,
+    max_deliveries=None,
+    summarise: Callable[[DataFrame, DataFrame], DataFrame] = daily_state,
+    table: str = "daily_state",
 ) -> int:
-    """Apply pending deliveries to the stored state; returns how many were applied."""
+    """Apply pending deliveries to the stored state; returns how many were applied.
+
+    ``summarise`` makes the rows to keep from the records of the replacing deliveries and the
+    list of these; it must return a row for each file, so that the file's partition of
+    ``table`` is replaced."""
     applied_path = f"{state_dir}/applied"
     applied = _read_or_empty(spark, applied_path, APPLIED)
     staged = f"{state_dir}/pending"
@@ -109,11 +126,11 @@ def apply_deliveries(
         return 0
     replacing = replacing_deliveries(pending, applied)
     (
-        file_state(trip_records, replacing)
+        summarise(records_of(trip_records, replacing), replacing)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("file_name")
-        .parquet(f"{state_dir}/daily_state")
+        .parquet(f"{state_dir}/{table}")
     )
     pending.write.mode("append").parquet(applied_path)
     return count
@@ -133,8 +150,8 @@ def incremental_profile_refresh(
     state_dir: str,
     max_deliveries=None,
 ) -> DataFrame:
-    """One run: apply pending deliveries, then write and return the profile."""
+    """One run: apply pending deliveries, then write and return the profile.
+
+    Each run writes a version of its own, so readers keep the last one until the next is whole."""
     apply_deliveries(spark, trip_records, trip_files, state_dir, max_deliveries)
-    profile_path = f"{state_dir}/profile"
-    profile_from_state(spark, state_dir).write.mode("overwrite").parquet(profile_path)
-    return spark.read.parquet(profile_path)
+    return published.publish(profile_from_state(spark, state_dir), f"{state_dir}/profile")

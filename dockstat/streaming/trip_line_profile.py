@@ -7,7 +7,7 @@ Parquet files). Two queries share the parsing:
 * valid trips feed a streaming aggregate -- the daily summary per batch, date
   and station -- kept in Spark's checkpointed state store. Each trigger hands
   the complete summary to ``foreachBatch``, which rebuilds the profile from it
-  and writes it to a folder of its own before naming that one the current profile.
+  and publishes it as a new version; a running job keeps its last two.
 
 No watermark is set: no line is too late, because the summary is keyed by
 batch and date, not by arrival time, and its size is bounded by batches x
@@ -21,17 +21,16 @@ from pyspark.sql import functions as F
 
 from dockstat import schemas
 from dockstat.operators import counts, profiles, trips
-from dockstat.sources import raw_lines
+from dockstat.sources import published, raw_lines
 
 
 def _profile_writer(profile_path: str):
+    publish = published.Publisher(profile_path)
+
     def write(summary: DataFrame, epoch_id: int) -> None:
         summary.persist()
         divisors = counts.weekday_divisors(counts.observed_days_by_batch(summary))
-        profile = profiles.station_weekday_profile(summary, divisors)
-        profile.write.mode("overwrite").parquet(f"{profile_path}/{epoch_id}")
-        current = summary.sparkSession.range(1).select(F.lit(epoch_id).cast("long").alias("epoch"))
-        current.write.mode("append").parquet(f"{profile_path}_current")
+        publish(profiles.station_weekday_profile(summary, divisors), epoch_id)
         summary.unpersist()
 
     return write
@@ -97,5 +96,4 @@ def run_to_completion(
 
 def read_profile(spark: SparkSession, out_dir: str) -> DataFrame:
     """The profile of the last trigger that finished; it stays while the next one is written."""
-    epoch = spark.read.parquet(f"{out_dir}/profile_current").agg(F.max("epoch")).first()[0]
-    return spark.read.parquet(f"{out_dir}/profile/{epoch}")
+    return published.read(spark, f"{out_dir}/profile")

@@ -1,6 +1,7 @@
 """Logs, documents, incremental refresh and streaming: round trips and
 invariants against the one-shot batch results."""
 
+import datetime
 import json
 import os
 
@@ -9,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockstat import jobs
-from dockstat.plans import incremental
+from dockstat.operators import deliveries, trips
+from dockstat.plans import incremental, riders
 from dockstat.sources import logs, tables
 from dockstat.streaming import trip_line_profile
 from tests.compare import assert_same_rows
@@ -154,3 +156,34 @@ def test_streaming_with_restarts_equals_batch(spark, data_root, scratch):
     assert_same_rows(_profile_rows(result), _profile_rows(expected))
     quarantined = spark.read.parquet(f"{out}/quarantine").count()
     assert quarantined == jobs.malformed_trip_lines(spark, tables_dir).count()
+
+
+def test_monthly_riders_stay_near_the_exact_count_in_any_order(spark, data_root, scratch):
+    folder = os.path.join(data_root, "odd")
+    records, files = tables.trip_records(spark, folder), tables.trip_files(spark, folder)
+    riders.monthly_station_riders(spark, records, files, f"{scratch}/state", max_deliveries=7)
+    found = riders.monthly_station_riders(spark, records, files, f"{scratch}/state")
+    used = trips.trips_from_records(deliveries.current_trip_records(records, files), ["rider_day_code"]).where("rider_day_code IS NOT NULL")
+    month = F.trunc("trip_date", "month").alias("month")
+    ends = used.select("rider_day_code", month, F.explode(F.array("origin_id", "destination_id")).alias("station_id")).where("station_id IS NOT NULL")
+    exact = {tuple(row[:2]): row[2] for row in ends.groupBy("station_id", "month").agg(F.count_distinct("rider_day_code")).collect()}
+    got = {(row.station_id, row.month): row.riders for row in found.collect()}
+    assert got.keys() == exact.keys()
+    assert all(abs(got[key] - exact[key]) <= max(2, 0.05 * exact[key]) for key in exact)
+
+
+def test_a_redelivered_file_replaces_its_riders(spark, scratch):
+    # Made-up files: the second delivery of "a" holds one other rider in another month, that of "b" none.
+    at = datetime.datetime
+    files = spark.createDataFrame(
+        [(n, name, at(2024, 5, n)) for n, name in enumerate("abab", 1)], "delivery_id long, file_name string, landed_at timestamp"
+    )
+    rows = [(1, "2024-03-04", f"rider{n}") for n in range(3000)] + [(2, "2024-03-05", "other"), (3, "2024-04-01", "new"), (4, "no date", "lost")]
+    records = spark.createDataFrame(
+        [(f"r{n}", delivery, day, 1, 2, code) for n, (delivery, day, code) in enumerate(rows)],
+        "record_id string, delivery_id long, unplug_hourTime string, idunplug_station long, idplug_station long, rider_day_code string",
+    )
+    found = riders.monthly_station_riders(spark, records, files, scratch, max_deliveries=2).collect()
+    assert {row.station_id for row in found} == {1, 2} and all(abs(row.riders - 3001) < 100 for row in found)
+    found = riders.monthly_station_riders(spark, records, files, scratch).collect()
+    assert {tuple(row) for row in found} == {(1, datetime.date(2024, 4, 1), 1), (2, datetime.date(2024, 4, 1), 1)}
