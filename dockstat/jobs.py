@@ -14,7 +14,7 @@ from dockstat import schemas, workspace
 from dockstat.operators import capacity, checks, counts, deliveries, forecasts, journeys, levels, profiles, reports, trips, usage, versions
 from dockstat.plans import delivered, history, incremental, riders, stages
 from dockstat.sources import logs, raw_lines, tables
-from dockstat.streaming import trip_line_profile
+from dockstat.streaming import station_alerts, trip_line_profile
 
 
 # Deliveries and current rows ------------------------------------------------
@@ -504,3 +504,15 @@ def monthly_station_riders(spark: SparkSession, tables_dir: str) -> DataFrame:
 def station_usage_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Periods in which a station kept one share of all traffic."""
     return levels.station_usage_levels(delivered.stored_summary(spark, tables_dir))
+
+
+def live_station_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the delivered trips through the alert job and return its table."""
+    run = workspace.run_dir(spark, "live_station_alerts")
+
+    def current_deliveries() -> DataFrame:
+        return deliveries.latest_file_deliveries(tables.trip_files(spark, tables_dir))
+
+    source = f"{tables.table_path(tables_dir, 'trip_records')}*"
+    station_alerts.start_station_alerts(spark, source, current_deliveries, f"{run}/out", f"{run}/checkpoints").awaitTermination()
+    return station_alerts.read_alerts(spark, f"{run}/out")

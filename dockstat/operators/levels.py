@@ -23,9 +23,10 @@ def weekly_shares(summary: DataFrame) -> DataFrame:
     used = weekly.where(F.col("station_id").isNotNull()).groupBy("station_id", "week").agg(F.sum(F.col("departures") + F.col("arrivals")).alias("movements"))
     share = F.struct("week", (F.col("movements") / (2 * F.col("trips"))).alias("share"))
     by_week = used.join(F.broadcast(whole), "week").groupBy("station_id").agg(F.map_from_entries(F.collect_list(share)).alias("found"))
-    every = whole.agg(F.sort_array(F.collect_list("week")).alias("weeks"))
-    return by_week.join(F.broadcast(every)).select(
-        "station_id", "weeks", F.transform("weeks", lambda week: F.coalesce(F.element_at("found", week), F.lit(0.0))).alias("shares")
+    weeks = [row.week for row in whole.select("week").orderBy("week").collect()]
+    every = F.array(*map(F.lit, weeks)).cast("array<date>")
+    return by_week.select(
+        "station_id", every.alias("weeks"), F.transform(every, lambda week: F.coalesce(F.element_at("found", week), F.lit(0.0))).alias("shares")
     )
 
 
