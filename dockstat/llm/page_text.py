@@ -26,11 +26,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
+# A quote only opens a string behind an equals sign; a stray one is part of a name.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*')?)*+)(?:>|\Z)""", re.S
+)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORD = re.compile("[a-z]+")
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
-_HIDDEN = frozenset("script style noscript template title textarea select iframe svg math object".split())
+_FORMULA = frozenset("math mfrac mi mn mo mover mpadded mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
+_HIDDEN = frozenset("script style noscript template title textarea select iframe svg annotation annotation-xml object".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _CLOSED_BY = {"p": None, "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr", "td": "td th", "th": "td th", "option": "option"}
 _OUTER = frozenset(("root", "html", "body"))
@@ -90,7 +94,7 @@ def parse(source: str) -> Page:
             if not match[1] and not match[3].endswith("/"):
                 end = re.compile(f"</{tag}\\b[^>]*>", re.I).search(source, at)
                 at = end.end() if end else size
-        elif tag in _INLINE:
+        elif tag in _INLINE or tag in _FORMULA:
             text.append(" " if tag == "br" else "")
             if tag == "a":
                 state["link"] = not match[1]

@@ -25,7 +25,7 @@ STRING_BYTES = 400
 _ANCHOR_BYTES = 32
 _PENDING = 24 << 20
 _PACKED = "bucket int, texts binary, stretches binary, known binary"
-_STRETCH = np.dtype([("anchor", np.uint64), ("hash", np.uint64), ("doc", np.int64), ("first", np.int64), ("size", np.int64), ("copies", np.int64)])
+_STRETCH = np.dtype([("anchor", np.uint64), ("hash", np.uint64, 2), ("doc", np.int64), ("first", np.int64), ("size", np.int64), ("copies", np.int64)])
 
 
 def remove_repeated_bytes(documents: DataFrame, length: int = STRING_BYTES) -> DataFrame:
@@ -47,12 +47,12 @@ def _strings(block: text_blocks.Block, length: int):
     rolling = text_blocks.byte_hash(block)
     starts = np.flatnonzero(text_blocks.window_starts(block.ends, length))
     if not len(starts):
-        return starts, starts, starts.astype(np.uint64), rolling
+        return starts, starts, starts.astype(np.uint64)
     size = min(_ANCHOR_BYTES, length)
     grams = rolling.windows(size)
     places = text_blocks.anchors(grams, length - size + 1)[starts]
     heads = text_blocks.runs(places)
-    return starts[heads], starts[np.append(heads[1:], len(starts)) - 1], grams[places[heads]], rolling
+    return starts[heads], starts[np.append(heads[1:], len(starts)) - 1], grams[places[heads]]
 
 
 def _anchor_keys(batches, length):
@@ -63,15 +63,16 @@ def _anchor_keys(batches, length):
 def _stretches(batches, repeated, length, count):
     pending, texts, size = [], [], 0
     for block in text_blocks.blocks(batches):
-        firsts, lasts, keys, rolling = _strings(block, length)
+        firsts, lasts, keys = _strings(block, length)
         found = repeated.repeated(keys)
         firsts, lasts, keys = firsts[found], lasts[found], keys[found]
         docs = np.searchsorted(block.ends, firsts, "right") - 1
         rows = np.empty(len(firsts), _STRETCH)
-        rows["anchor"], rows["hash"] = keys, rolling.of(firsts, lasts + length)
+        rows["anchor"] = keys
         rows["doc"], rows["first"], rows["size"], rows["copies"] = block.ids[docs], firsts - block.ends[docs], lasts - firsts + 1, 1
         pending.append(rows)
         texts.extend(block.data[a:b].tobytes() for a, b in zip(firsts.tolist(), (lasts + length).tolist()))
+        rows["hash"] = text_blocks.digests(texts[len(texts) - len(rows) :], 16)
         size += int((lasts - firsts).sum()) + length * len(rows)
         if size > _PENDING:
             yield _packed(pending, texts, count)
@@ -83,8 +84,9 @@ def _stretches(batches, repeated, length, count):
 def _merge_copies(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One row for each distinct stretch, with its number of copies; and the sorted order's
     rows that have copies."""
-    order = np.lexsort((rows["hash"], rows["anchor"]))
-    heads = text_blocks.runs(rows["anchor"][order], rows["hash"][order], rows["size"][order])
+    one, two = rows["hash"].T
+    order = np.lexsort((two, one, rows["anchor"]))
+    heads = text_blocks.runs(rows["anchor"][order], one[order], two[order], rows["size"][order])
     copies = np.add.reduceat(rows["copies"][order], heads) if len(rows) else heads
     many = np.repeat(copies > 1, np.diff(heads, append=len(order)))
     rows["copies"][order[heads]] = copies

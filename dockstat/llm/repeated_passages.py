@@ -9,7 +9,7 @@ the texts as they came in.
    equal windows have equal anchors, so the estimate is never too low, and neighbouring
    windows mostly share one, so that few keys are shuffled.
 2. Windows estimated to occur once are settled. The others are grouped exactly, by a hash
-   of all their words. Each task first settles what it can among its own documents and
+   of all their words, of 128 bits. Each task first settles what it can among its own documents and
    sends on only the copy with the smallest id, so a passage that half of the documents
    share costs a row for each task, not for each document.
 
@@ -46,14 +46,15 @@ def remove_repeated_passages(documents: DataFrame, length: int = WINDOW_WORDS) -
 def _windows(block: text_blocks.Block, length: int):
     """Starts of a block's windows, each one's anchor and its key, the words and their hashes."""
     words = text_blocks.words_of(block)
-    rolling = text_blocks.RollingHash(text_blocks.word_hashes(block, words))
+    hashes = text_blocks.word_hashes(block, words)
+    rolling = text_blocks.RollingHash(hashes)
     starts = np.flatnonzero(text_blocks.window_starts(words.docs, length))
     if not len(starts):
-        return starts, starts, starts.astype(np.uint64), words, rolling
+        return starts, starts, starts.astype(np.uint64), words, hashes
     size = min(_ANCHOR_WORDS, length)
     grams = rolling.windows(size)
     places = text_blocks.anchors(grams, length - size + 1)[starts]
-    return starts, places, grams[places], words, rolling
+    return starts, places, grams[places], words, hashes
 
 
 def _anchor_keys(batches, length):
@@ -65,7 +66,7 @@ def _anchor_keys(batches, length):
 def _candidates(batches, repeated, length, count):
     pending, size = [], 0
     for block in text_blocks.blocks(batches):
-        starts, places, keys, words, rolling = _windows(block, length)
+        starts, places, keys, words, hashes = _windows(block, length)
         heads = text_blocks.runs(places)
         found = np.repeat(repeated.repeated(keys[heads]), np.diff(heads, append=len(keys)))
         starts = starts[found]
@@ -73,7 +74,7 @@ def _candidates(batches, repeated, length, count):
         pending.append(
             (
                 (keys[found] % np.uint64(count)).astype(np.int32),
-                rolling.of(starts, starts + length),
+                np.stack([text_blocks.RollingHash(x).of(starts, starts + length) for x in (hashes, text_blocks.mix(hashes + np.uint64(1)))], axis=1),
                 block.ids[docs],
                 (starts - words.docs[docs]).astype(np.int32),
             )
@@ -87,9 +88,9 @@ def _candidates(batches, repeated, length, count):
 
 
 def _is_later(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
-    """True where the same hash also occurs with a smaller document id."""
-    order = np.argsort(hashes, kind="stable")
-    heads = text_blocks.runs(hashes[order])
+    """True where the same hash, of two numbers, also occurs with a smaller document id."""
+    order = np.lexsort(hashes.T)
+    heads = text_blocks.runs(*hashes[order].T)
     first = np.repeat(np.minimum.reduceat(docs[order], heads), np.diff(heads, append=len(order)))
     later = np.empty(len(docs), dtype=bool)
     later[order] = docs[order] > first
@@ -120,7 +121,7 @@ def _later_copies(table: pa.Table) -> pa.Table:
     def column(name, kind):
         return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(name)])
 
-    hashes, docs, places = column("hashes", np.uint64), column("docs", np.int64), column("places", np.int32)
+    hashes, docs, places = column("hashes", np.uint64).reshape(-1, 2), column("docs", np.int64), column("places", np.int32)
     known = np.concatenate([np.frombuffer(x.as_buffer(), np.int64).reshape(3, -1) for x in table.column("known")], axis=1)
     if len(hashes):
         later = _is_later(hashes, docs)

@@ -5,7 +5,8 @@ bounded size whose bytes lie in one array, so that one NumPy call works on thous
 documents. A document longer than a block is a block of its own.
 """
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -13,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
+_LONG_WORD = 100
 _STEP = 0x9E3779B97F4A7C15
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -85,7 +87,10 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class RollingHash:
-    """64-bit hashes of any slices of a sequence, each in constant time."""
+    """64-bit hashes of any slices of a sequence, each in constant time.
+
+    Slices of thousands of values can be built that have equal hashes but differ, so long ones
+    are told apart by :func:`digests`."""
 
     def __init__(self, values: np.ndarray):
         up, self._down = _powers(1 << max(20, int(len(values)).bit_length()))
@@ -105,8 +110,18 @@ def byte_hash(block: Block) -> RollingHash:
     return RollingHash(_BYTE_VALUES[block.data])
 
 
+def digests(parts: Iterable[bytes], size: int = 8) -> np.ndarray:
+    """A digest of each part, as ``size / 8`` numbers of 64 bits in a row."""
+    joined = b"".join(hashlib.blake2b(part, digest_size=size).digest() for part in parts)
+    return np.frombuffer(joined, np.uint64).reshape(-1, size // 8)
+
+
 def word_hashes(block: Block, words: Words) -> np.ndarray:
-    return byte_hash(block).of(words.starts, words.ends)
+    hashes = byte_hash(block).of(words.starts, words.ends)
+    long = np.flatnonzero(words.ends - words.starts > _LONG_WORD)
+    if len(long):
+        hashes[long] = digests(block.data[a:b].tobytes() for a, b in zip(words.starts[long], words.ends[long]))[:, 0]
+    return hashes
 
 
 def window_starts(firsts: np.ndarray, length: int) -> np.ndarray:

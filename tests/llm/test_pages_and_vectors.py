@@ -20,6 +20,8 @@ PAGES = {
         '<div class="cookie-banner"><div><div><p>Accept</p></div></div></div></body>',
         "Real\n\nOne",
     ),
+    8: ("<article><div class=\"x\"\"><p title='it's'>One</p><p data-a = \"a > b\" b=c>Two</p><p title=\"never closed>Three</p></div></article>", "One\n\nTwo\n\nThree"),
+    9: ("<article><p>So <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds.</p></article>", "So x=2 holds."),
     5: ("<nav>menu</nav><p>Plain text</p><p", "Plain text"),
 }
 
