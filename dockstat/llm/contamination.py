@@ -54,8 +54,9 @@ def _shingles(words: Column) -> Column:
 def _hashed(texts: DataFrame, key: str) -> DataFrame:
     """``key``, ``text_id`` (rows may share a key) and the text's ``shingles``; short texts drop out."""
     words = F.array_remove(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), "")
-    lists = F.array_compact(F.array(_with(words, _shingles)))
-    return texts.select(key, F.xxhash64("text").alias("text_id"), F.explode(lists).alias("shingles"))
+    # Both are made inside the generator, where Spark can't put them off until each shingle has a row.
+    text = F.struct(F.xxhash64("text").alias("text_id"), _with(words, _shingles).alias("shingles"))
+    return texts.select(key, F.inline(F.filter(F.array(text), lambda row: row["shingles"].isNotNull())))
 
 
 def _numbered(shingles: Column) -> Column:
