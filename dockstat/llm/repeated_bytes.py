@@ -11,10 +11,16 @@ repeated if they start at any second place, in the same document or another.
 3. The distinct stretches of an anchor are put into a suffix array, built by difference
    cover a bucket at a time; strings that neighbour an equal one in it are repeated.
 
+Stretches with a frequent anchor, such as part of a common line, would all meet in one place.
+They are cut into shorter ones that meet by the much longer part which all their strings
+share. Long texts are looked at in overlapping pieces.
+
 Defined results: a null text is empty; texts shorter than ``length`` stay whole; repeated
 rows count as repeated text; other columns are ignored.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,9 +37,10 @@ _STRETCH = np.dtype([("anchor", np.uint64), ("hash", np.uint64, 2), ("doc", np.i
 def remove_repeated_bytes(documents: DataFrame, length: int = STRING_BYTES) -> DataFrame:
     """``doc_id``, ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed``, ``n_spans``."""
     texts = documents.select("doc_id", "text")
-    repeated = sketches.repeated_keys(texts, lambda batches: _anchor_keys(batches, length))
+    size = window_spans.text_bytes(texts)
+    repeated = sketches.repeated_keys(texts, lambda batches: _anchor_keys(batches, length), sketches.cell_bits_for(size))
     seen = texts.sparkSession.sparkContext.broadcast(repeated)
-    count = window_spans.buckets(texts)
+    count = window_spans.buckets(texts, size)
     packed = texts.mapInArrow(lambda batches: _stretches(batches, seen.value, length, count), _PACKED)
     spans = packed.groupBy("bucket").applyInArrow(lambda table: _repeated_strings(table, length), window_spans.SPANS)
     return window_spans.attach_spans(texts, spans).mapInArrow(
@@ -42,34 +49,61 @@ def remove_repeated_bytes(documents: DataFrame, length: int = STRING_BYTES) -> D
     )
 
 
-def _strings(block: text_blocks.Block, length: int):
-    """Runs of neighbouring strings with one anchor: first and last start, the anchor's key."""
+class _Runs(NamedTuple):
+    """Runs of neighbouring strings with one anchor."""
+
+    firsts: np.ndarray  # where the first string starts
+    lasts: np.ndarray
+    anchors: np.ndarray  # where the anchor starts
+    keys: np.ndarray  # what the run meets others by
+
+    def only(self, chosen: np.ndarray) -> "_Runs":
+        return _Runs(*(x[chosen] for x in self))
+
+
+def _strings(block: text_blocks.Block, length: int) -> tuple[_Runs, text_blocks.RollingHash]:
     rolling = text_blocks.byte_hash(block)
     starts = np.flatnonzero(text_blocks.window_starts(block.ends, length))
     if not len(starts):
-        return starts, starts, starts.astype(np.uint64)
+        return _Runs(starts, starts, starts, starts.astype(np.uint64)), rolling
     size = min(_ANCHOR_BYTES, length)
     grams = rolling.windows(size)
     places = text_blocks.anchors(grams, length - size + 1)[starts]
     heads = text_blocks.runs(places)
-    return starts[heads], starts[np.append(heads[1:], len(starts)) - 1], grams[places[heads]]
+    return _Runs(starts[heads], starts[np.append(heads[1:], len(starts)) - 1], places[heads], grams[places[heads]]), rolling
 
 
 def _anchor_keys(batches, length):
-    for block in text_blocks.blocks(batches):
-        yield _strings(block, length)[2]
+    for block in text_blocks.blocks(batches, pieces=text_blocks.byte_pieces(length)):
+        yield _strings(block, length)[0].keys
+
+
+def _shorter(runs: _Runs, rolling: text_blocks.RollingHash, length: int) -> _Runs:
+    """Cut runs by how far before the anchor their strings start, in steps of a quarter of
+    ``length``. The strings of a part share all but a quarter of their bytes, and equal
+    strings come into parts that share the same ones."""
+    step = -(-length // 4)
+    low, high = (runs.anchors - runs.lasts) // step, (runs.anchors - runs.firsts) // step
+    counts = high - low + 1
+    firsts, lasts, anchors, _ = runs.only(np.repeat(np.arange(len(counts)), counts))
+    part = np.arange(len(firsts)) - np.repeat(np.cumsum(counts) - counts - low, counts)
+    shared = anchors - part * step
+    keys = rolling.of(shared, shared + length - step + 1)
+    return _Runs(np.maximum(firsts, shared - step + 1), np.minimum(lasts, shared), anchors, keys)
 
 
 def _stretches(batches, repeated, length, count):
     pending, texts, size = [], [], 0
-    for block in text_blocks.blocks(batches):
-        firsts, lasts, keys = _strings(block, length)
-        found = repeated.repeated(keys)
-        firsts, lasts, keys = firsts[found], lasts[found], keys[found]
+    for block in text_blocks.blocks(batches, pieces=text_blocks.byte_pieces(length)):
+        found, rolling = _strings(block, length)
+        found = found.only(repeated.repeated(found.keys))
+        often = repeated.frequent(found.keys)
+        parts = found.only(~often), _shorter(found.only(often), rolling, length)
+        firsts, lasts, _, keys = map(np.concatenate, zip(*parts))
         docs = np.searchsorted(block.ends, firsts, "right") - 1
         rows = np.empty(len(firsts), _STRETCH)
         rows["anchor"] = keys
-        rows["doc"], rows["first"], rows["size"], rows["copies"] = block.ids[docs], firsts - block.ends[docs], lasts - firsts + 1, 1
+        rows["doc"], rows["first"], rows["size"], rows["copies"] = block.ids[docs], firsts - block.ends[docs] + block.before, lasts - firsts + 1, 1
         pending.append(rows)
         texts.extend(block.data[a:b].tobytes() for a, b in zip(firsts.tolist(), (lasts + length).tolist()))
         rows["hash"] = text_blocks.digests(texts[len(texts) - len(rows) :], 16)

@@ -11,7 +11,11 @@ the texts as they came in.
 2. Windows estimated to occur once are settled. The others are grouped exactly, by a hash
    of all their words, of 128 bits. Each task first settles what it can among its own documents and
    sends on only the copy with the smallest id, so a passage that half of the documents
-   share costs a row for each task, not for each document.
+   share costs a row for each task, not for each document. Windows with one anchor meet in
+   one group, so that their spans stay together; those with a frequent anchor are dealt by
+   their own hash instead.
+
+Long texts are looked at in overlapping pieces.
 
 Defined results: a null text is empty and has no words; documents shorter than a window
 stay whole; rows that share a ``doc_id`` count as one document; other columns are ignored.
@@ -32,9 +36,10 @@ _PACKED = "bucket int, hashes binary, docs binary, places binary, known binary"
 def remove_repeated_passages(documents: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
     """``doc_id``, ``text`` (the words kept, joined by a space), ``n_words``, ``n_removed``."""
     texts = documents.select("doc_id", "text")
-    repeated = sketches.repeated_keys(texts, lambda batches: _anchor_keys(batches, length))
+    size = window_spans.text_bytes(texts)
+    repeated = sketches.repeated_keys(texts, lambda batches: _anchor_keys(batches, length), sketches.cell_bits_for(size))
     seen = texts.sparkSession.sparkContext.broadcast(repeated)
-    count = window_spans.buckets(texts)
+    count = window_spans.buckets(texts, size)
     packed = texts.mapInArrow(lambda batches: _candidates(batches, seen.value, length, count), _PACKED)
     spans = packed.groupBy("bucket").applyInArrow(_later_copies, window_spans.SPANS)
     return window_spans.attach_spans(texts, spans).mapInArrow(
@@ -58,27 +63,22 @@ def _windows(block: text_blocks.Block, length: int):
 
 
 def _anchor_keys(batches, length):
-    for block in text_blocks.blocks(batches):
+    for block in text_blocks.blocks(batches, pieces=text_blocks.word_pieces(length)):
         _, places, keys, _, _ = _windows(block, length)
         yield keys[text_blocks.runs(places)]
 
 
 def _candidates(batches, repeated, length, count):
     pending, size = [], 0
-    for block in text_blocks.blocks(batches):
+    for block in text_blocks.blocks(batches, pieces=text_blocks.word_pieces(length)):
         starts, places, keys, words, hashes = _windows(block, length)
         heads = text_blocks.runs(places)
         found = np.repeat(repeated.repeated(keys[heads]), np.diff(heads, append=len(keys)))
-        starts = starts[found]
+        starts, keys = starts[found], keys[found]
         docs = np.searchsorted(words.docs, starts, "right") - 1
-        pending.append(
-            (
-                (keys[found] % np.uint64(count)).astype(np.int32),
-                np.stack([text_blocks.RollingHash(x).of(starts, starts + length) for x in (hashes, text_blocks.mix(hashes + np.uint64(1)))], axis=1),
-                block.ids[docs],
-                (starts - words.docs[docs]).astype(np.int32),
-            )
-        )
+        own = np.stack([text_blocks.RollingHash(x).of(starts, starts + length) for x in (hashes, text_blocks.mix(hashes + np.uint64(1)))], axis=1)
+        dealt = np.where(repeated.frequent(keys), own[:, 0], keys) % np.uint64(count)
+        pending.append((dealt.astype(np.int32), own, block.ids[docs], (starts - words.docs[docs] + block.before).astype(np.int32)))
         size += len(starts)
         if size > _PENDING:
             yield _packed(pending)

@@ -2,11 +2,13 @@
 
 Python tasks get their documents in Arrow batches. ``blocks`` cuts these into blocks of
 bounded size whose bytes lie in one array, so that one NumPy call works on thousands of
-documents. A document longer than a block is a block of its own.
+documents. A document longer than a block is a block of its own, or several: callers that
+look at windows only can have it cut into pieces that overlap by a window less one item, so
+that each window lies in just one piece and memory does not grow with the longest text.
 """
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -24,6 +26,7 @@ class Block(NamedTuple):
     ids: np.ndarray  # a document's id, int64
     data: np.ndarray  # all texts, one after the other, as UTF-8
     ends: np.ndarray  # offsets, one more than there are documents
+    before: int = 0  # in a piece of a document: the bytes or words that lie before it
 
 
 class Words(NamedTuple):
@@ -32,8 +35,12 @@ class Words(NamedTuple):
     docs: np.ndarray  # for each document the number of its first word, and the total
 
 
-def blocks(batches: Iterator[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[Block]:
-    """Blocks of about ``size`` bytes from batches of (id, text); a null text is empty."""
+Pieces = Callable[[np.ndarray, int], Iterator[tuple[int, int, int]]]
+
+
+def blocks(batches: Iterator[pa.RecordBatch], size: int = BLOCK_BYTES, pieces: Pieces | None = None) -> Iterator[Block]:
+    """Blocks of about ``size`` bytes from batches of (id, text); a null text is empty.
+    ``pieces`` cuts texts of more than two blocks, see ``byte_pieces`` and ``word_pieces``."""
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
         texts = batch.column(1).cast(pa.large_string()).fill_null("")
@@ -45,10 +52,48 @@ def blocks(batches: Iterator[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterat
         at = 0
         while at < len(ids):
             to = max(at + 1, int(np.searchsorted(ends, ends[at] + size, "right")) - 1)
-            yield Block(ids[at:to], data[ends[at] : ends[to]], ends[at : to + 1] - ends[at])
+            block = Block(ids[at:to], data[ends[at] : ends[to]], ends[at : to + 1] - ends[at])
+            if pieces and len(block.data) > 2 * size:
+                for start, end, before in pieces(block.data, size):
+                    yield Block(block.ids, block.data[start:end], np.array([0, end - start]), before)
+            else:
+                yield block
             at = to
 
 
+def byte_pieces(length: int) -> Pieces:
+    """Cut texts so that every string of ``length`` bytes lies in one piece."""
+
+    def cut(data, size):
+        for start in range(0, max(1, len(data) - length + 1), size):
+            yield start, min(len(data), start + size + length - 1), start
+
+    return cut
+
+
+def word_pieces(length: int) -> Pieces:
+    """Cut texts between words so that every window of ``length`` words lies in one piece."""
+
+    def cut(data, size):
+        start = before = 0
+        end = size
+        while True:
+            while end < len(data) and not (gap := _SPACE[data[end : end + size]]).any():
+                end += size
+            end = min(len(data), end + int(gap.argmax())) if end < len(data) else len(data)
+            words = words_of(Block(np.zeros(1, np.int64), data[start:end], np.array([0, end - start]))).starts
+            if end == len(data):
+                yield start, end, before
+                return
+            if len(words) >= length:
+                yield start, end, before
+                before += len(words) - length + 1
+                start += int(words[len(words) - length + 1]) if length > 1 else end - start
+            end += size
+
+    return cut
+
+
 def words_of(block: Block) -> Words:
     """Maximal runs of bytes other than ASCII white space; none crosses two documents."""
     inner = ~_SPACE[block.data]
@@ -117,9 +162,17 @@ def digests(parts: Iterable[bytes], size: int = 8) -> np.ndarray:
 
 
 def word_hashes(block: Block, words: Words) -> np.ndarray:
-    hashes = byte_hash(block).of(words.starts, words.ends)
-    long = np.flatnonzero(words.ends - words.starts > _LONG_WORD)
-    if len(long):
+    hashes = np.zeros(len(words.starts), np.uint64)
+    long = words.ends - words.starts > _LONG_WORD
+    short = np.flatnonzero(~long)
+    starts, ends = words.starts[short], words.ends[short]
+    step = 4 * BLOCK_BYTES
+    for part in np.split(np.arange(len(short)), np.searchsorted(starts, np.arange(step, len(block.data), step))):
+        if len(part):
+            low, high = starts[part[0]], ends[part[-1]]
+            rolling = RollingHash(_BYTE_VALUES[block.data[low:high]])
+            hashes[short[part]] = rolling.of(starts[part] - low, ends[part] - low)
+    if len(short) < len(hashes):
         hashes[long] = digests(block.data[a:b].tobytes() for a, b in zip(words.starts[long], words.ends[long]))[:, 0]
     return hashes
 

@@ -10,11 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPANS = "doc_id long, first long, last long"
+_BUCKET_BYTES = 4 << 20
 
 
-def buckets(rows: DataFrame) -> int:
-    """How many groups to deal the windows into: a few for each shuffle partition."""
-    return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def text_bytes(rows: DataFrame) -> int:
+    """The size of all texts, from which sketches and groups take theirs."""
+    return rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
+def buckets(rows: DataFrame, size: int) -> int:
+    """How many groups to deal the windows of ``size`` bytes of text into: a few for each
+    shuffle partition, and more where a group would hold too much."""
+    return min(1 << 30, max(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // _BUCKET_BYTES))
 
 
 def spans_table(docs: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> pa.Table:
