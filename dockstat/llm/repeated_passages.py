@@ -12,8 +12,8 @@ the texts as they came in.
    of all their words, of 128 bits. Each task first settles what it can among its own documents and
    sends on only the copy with the smallest id, so a passage that half of the documents
    share costs a row for each task, not for each document. Windows with one anchor meet in
-   one group, so that their spans stay together; those with a frequent anchor are dealt by
-   their own hash instead.
+   one group, so that their spans stay together; those with a frequent anchor meet by a
+   longer one, of half a window, so that a common phrase does not bring all of them together.
 
 Long texts are looked at in overlapping pieces.
 
@@ -76,9 +76,20 @@ def _candidates(batches, repeated, length, count):
         found = np.repeat(repeated.repeated(keys[heads]), np.diff(heads, append=len(keys)))
         starts, keys = starts[found], keys[found]
         docs = np.searchsorted(words.docs, starts, "right") - 1
-        own = np.stack([text_blocks.RollingHash(x).of(starts, starts + length) for x in (hashes, text_blocks.mix(hashes + np.uint64(1)))], axis=1)
-        dealt = np.where(repeated.frequent(keys), own[:, 0], keys) % np.uint64(count)
-        pending.append((dealt.astype(np.int32), own, block.ids[docs], (starts - words.docs[docs] + block.before).astype(np.int32)))
+        rolling = [text_blocks.RollingHash(x) for x in (hashes, text_blocks.mix(hashes + np.uint64(1)))]
+        often = repeated.frequent(keys)
+        if often.any():
+            half = -(-length // 2)
+            longer = rolling[0].windows(half)
+            keys[often] = longer[text_blocks.anchors(longer, length - half + 1)[starts[often]]]
+        pending.append(
+            (
+                (keys % np.uint64(count)).astype(np.int32),
+                np.stack([x.of(starts, starts + length) for x in rolling], axis=1),
+                block.ids[docs],
+                (starts - words.docs[docs] + block.before).astype(np.int32),
+            )
+        )
         size += len(starts)
         if size > _PENDING:
             yield _packed(pending)
