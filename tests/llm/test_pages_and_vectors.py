@@ -1,5 +1,6 @@
 """Page texts and nearest vectors on small made-up rows."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from dockstat.llm import page_text, vector_search
@@ -52,3 +53,24 @@ def test_nearest_vectors_with_ties_and_odd_rows(spark):
     found = vector_search.nearest(vectors, F.col("vec_id") % 2 == 0, 2).orderBy("query_id", "rank").collect()
     assert [tuple(row) for row in found] == [(0, 1, 1, 24576), (0, 2, 2, 24576), (2, 1, 1, 32768), (2, 2, 0, 24576)]
     assert vector_search.nearest(vectors.limit(0), F.lit(True), 2).isEmpty()
+
+
+def test_nearest_vectors_over_several_tiles(spark):
+    count = vector_search._SHARD_ROWS + 5000
+    table = np.random.default_rng(4).integers(-3, 4, (count, 6)) / 4  # few values, so many ties
+    rows = spark.createDataFrame(list(enumerate(table.tolist())), "vec_id long, embedding array<double>")
+    got = {}
+    for row in vector_search.nearest(rows, F.col("vec_id") % 4000 == 0, 5).orderBy("query_id", "rank").collect():
+        got.setdefault(row.query_id, []).append((row.vec_id, row.score))
+    whole = np.floor(256 * table).astype(np.int64)
+    for query in range(0, count, 4000):
+        scores = whole @ whole[query]
+        best = [int(i) for i in np.lexsort((np.arange(count), -scores)) if i != query][:5]
+        assert got.pop(query) == [(i, int(scores[i])) for i in best]
+    assert not got
+
+
+def test_pages_without_rows_and_repeated_pages(spark):
+    rows = spark.createDataFrame([(1, "u", "<article><p>One</p></article>")] * 2, "page_id long, url string, html string")
+    assert [row.text for row in page_text.extract_main_text(rows).collect()] == ["One", "One"]
+    assert page_text.extract_main_text(rows.limit(0)).isEmpty()
