@@ -1,12 +1,15 @@
 """Physical plans stay JVM-side and share their scans."""
 
 import os
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from dockstat import jobs
-from dockstat.operators import profiles, reports
+from dockstat.operators import profiles, reports, trips
 from dockstat.plans import delivered
+from dockstat.sources import tables
 
 
 def plan_text(df) -> str:
@@ -39,6 +42,15 @@ def test_profile_scans_trips_once_and_broadcasts_divisors(spark, small):
     assert "Generate" in text and all("*(" in line for line in text.splitlines() if "Generate inline" in line)
 
 
+def test_reading_trips_takes_code_that_the_jvm_compiles(spark, small):
+    """The JVM only interprets methods of more than 8000 bytes."""
+    records = tables.trip_records(spark, small).withColumn("file_name", F.lit("a.json"))
+    plan = trips.trips_from_records(records)._jdf.queryExecution().executedPlan()
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", debug.codegenString(plan))]
+    assert sizes and max(sizes) <= 8000
+
+
 def test_scan_reads_only_needed_columns(spark, small):
     df = jobs.mean_departures(spark, small)
     text = df._jdf.queryExecution().executedPlan().toString()
