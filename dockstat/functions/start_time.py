start_text_quality: parse only start fields that may be JSON in a rare form

Symptom: start_text_quality uses 200 CPU seconds a GB to tell the forms of the start field apart, nearly all of it in one stage without a shuffle.
Evidence: The form of every field was found by parsing it as JSON twice, though most have the common form that one pattern recognises. Plain texts were parsed too, and each ended in an exception.
Fix: Try the pattern of the common form first, and parse only texts that open with a brace or a bracket. The same rule now holds for reading the start text. Forms and texts stay the same, also for null, repeated and odd fields.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 665 -> 210 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 50 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2864 -> 513 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 56 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 604 -> 169 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 46 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -27,6 +27,15 @@ _CANONICAL_START = r'^\{"\$date": "([^"\\\x00-\x1f]*)"\}$'
 _DATE_PREFIX = r"(?s)^#([0-9]{4}).([0-9]{2}).([0-9]{2})$"
 
 
+def _is_canonical(raw: Column) -> Column:
+    return raw.rlike(_CANONICAL_START)
+
+
+def _is_json(text: Column, value: Column, opening: str) -> Column:
+    """Whether a trimmed text is one JSON object or array; a text that opens otherwise is not parsed."""
+    return F.startswith(text, F.lit(opening)) & value.isNotNull()
+
+
 def start_text_from_field(raw: Column) -> Column:
     """Start text of a start field stored as JSON text.
 
@@ -37,16 +46,12 @@ def start_text_from_field(raw: Column) -> Column:
     """
     text = strip_ascii_space(raw)
     value = single_json_value(text)
-    general = (
-        F.when(value.isNull(), raw)
-        .when(F.startswith(text, F.lit("{")), first_field_string(text))
-        .when(F.startswith(text, F.lit("[")), variant_string(F.variant_get(value, "$[0]", "variant")))
-        .otherwise(raw)
-    )
+    # The first condition is the only one that every row evaluates, so it is the cheap one.
     return (
-        F.when(raw.isNull(), F.lit(None).cast("string"))
-        .when(raw.rlike(_CANONICAL_START), F.regexp_extract(raw, _CANONICAL_START, 1))
-        .otherwise(general)
+        F.when(_is_canonical(raw), F.regexp_extract(raw, _CANONICAL_START, 1))
+        .when(_is_json(text, value, "{"), first_field_string(text))
+        .when(_is_json(text, value, "["), variant_string(F.variant_get(value, "$[0]", "variant")))
+        .otherwise(raw)
     )
 
 
@@ -75,9 +80,11 @@ def start_form(raw: Column) -> Column:
     """Shape of a start field: missing, object, array or text."""
     text = strip_ascii_space(raw)
     value = single_json_value(text)
+    # The pattern's end also matches before a final line separator, which JSON does not allow.
     return (
-        F.when(raw.isNull(), F.lit("missing"))
-        .when(value.isNotNull() & F.startswith(text, F.lit("{")), F.lit("object"))
-        .when(value.isNotNull() & F.startswith(text, F.lit("[")), F.lit("array"))
+        F.when(_is_canonical(raw) & F.endswith(raw, F.lit("}")), F.lit("object"))
+        .when(raw.isNull(), F.lit("missing"))
+        .when(_is_json(text, value, "{"), F.lit("object"))
+        .when(_is_json(text, value, "["), F.lit("array"))
         .otherwise(F.lit("text"))
     )
