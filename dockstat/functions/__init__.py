@@ -4,6 +4,7 @@ so they run inside whole-stage codegen with no Python in the row path."""
 from dockstat.functions.json_text import (
     first_field_string,
     integer_or_absent,
+    json_array_of,
     single_json_value,
     strip_ascii_space,
     variant_string,
@@ -20,6 +21,7 @@ __all__ = [
     "calendar_day",
     "first_field_string",
     "integer_or_absent",
+    "json_array_of",
     "single_json_value",
     "start_form",
     "start_text_from_field",

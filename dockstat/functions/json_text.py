streaming_trip_line_profile: parse a trip line once and look its start up once

Symptom: streaming_trip_line_profile uses 1326 CPU seconds a GB, nearly all in the two stages that read the lines, for the profile and for the rejected lines.
Evidence: Each line was parsed as JSON twice to rule out text behind its object. Its start object was then looked up three times, and each look-up parsed the whole line again.
Fix: Keep the parsed line and the start object in columns. The second parse is left to lines with a closing bracket, the only ones where text behind the object could pass the first. All jobs on raw lines share this.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 642 -> 465 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 1887 -> 1080 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.90 GB, longest task 42 -> 22 s, peak JVM execution memory of a task 136 -> 136 MB; with hot keys, at 1 GB of input CPU 656 -> 550 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -5,7 +5,8 @@ follows, so ``{"a": 1} junk`` would pass a plain ``try_parse_json``. A text is
 exactly one JSON value only if it still parses when embedded as the single
 element of an array *and* as the value of an object: trailing content after a
 closing bracket breaks the object form, and trailing content after a closing
-brace breaks the array form.
+brace breaks the array form. A text without a closing bracket can't end the array
+early, so there the array form is enough if it holds one element.
 """
 
 from pyspark.sql import Column
@@ -21,15 +22,25 @@ def strip_ascii_space(text: Column) -> Column:
     return F.btrim(text, F.lit(_ASCII_SPACE))
 
 
-def single_json_value(text: Column) -> Column:
+def json_array_of(text: Column) -> Column:
+    """The variant of ``text`` between array brackets, null when that doesn't parse."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+
+
+def single_json_value(text: Column, in_array: Column | None = None) -> Column:
     """The variant of ``text`` when it is exactly one JSON value, else null.
 
     ``text`` is expected to be trimmed already; a leading byte-order mark or any
-    trailing text makes the result null.
+    trailing text makes the result null. A caller that keeps :func:`json_array_of` the
+    text in a column gives it as ``in_array``, so that most texts are parsed only once.
     """
-    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    return F.when(in_object.isNotNull(), F.variant_get(in_array, "$[0]", "variant"))
+    if in_array is None:
+        return F.when(in_object.isNotNull(), F.variant_get(json_array_of(text), "$[0]", "variant"))
+    alone = F.when(text.contains("]"), in_object.isNotNull()).otherwise(
+        F.variant_get(in_array, "$[1]", "variant").isNull()
+    )
+    return F.when(alone, F.variant_get(in_array, "$[0]", "variant"))
 
 
 def variant_string(value: Column) -> Column:

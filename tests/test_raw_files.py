@@ -182,6 +182,20 @@ def test_line_rules(spark, value, reason):
     assert raw_lines.classify_lines(lines).first().reason == reason
 
 
+def test_a_line_is_one_object_whatever_brackets_it_holds(spark):
+    track = VALID_TRIP[:-1] + ', "track": [[1, 2], "]"]}'
+    lines = [VALID_TRIP, track, f"{VALID_TRIP}, {VALID_TRIP}", f"{VALID_TRIP}, null", f"{VALID_TRIP}], [{VALID_TRIP}", f"[{VALID_TRIP}]", "", None]
+    table = spark.createDataFrame([("a.json", number, value) for number, value in enumerate(lines)], "file_name string, line_no long, value string")
+    reasons = {row.line_no: row.reason for row in raw_lines.classify_lines(table).collect()}
+    assert reasons == {0: None, 1: None} | dict.fromkeys(range(2, 8), "not_json")
+
+
+def test_the_start_object_is_looked_up_once_per_line(spark):
+    lines = spark.range(1).select(F.lit("a.json").alias("file_name"), F.col("id").alias("line_no"), F.col("id").cast("string").alias("value"))
+    plan = raw_lines.parse_trip_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("get_json_object") == 1
+
+
 def test_every_batch_line_is_parsed_or_quarantined(spark, data_root):
     lines = spark.read.parquet(os.path.join(data_root, "odd", "trip_lines.parquet"))
     batch = raw_lines.batch_lines(lines)
